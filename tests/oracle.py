@@ -9,6 +9,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -21,30 +22,27 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if v is None or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float) and math.isnan(v):
         return None
-    if not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") and pd.isna(v):
+    if pd.isna(v):
         return None
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6) + 0.0
     if isinstance(v, float):
         return round(v, 6) + 0.0
     if isinstance(v, (pd.Timestamp, dt.datetime)):
-        return pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S.%f")
+        ts = pd.Timestamp(v)
+        if ts == ts.normalize():
+            return ts.strftime("%Y-%m-%d")
+        return ts.strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(v, dt.date):
         return v.strftime("%Y-%m-%d")
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, bool):
-        return bool(v)
-    if isinstance(v, int):
-        return int(v)
     return v
 
 
