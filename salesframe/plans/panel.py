@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from salesframe.functions.scalars import log_sales
 from salesframe.operators.joins import broadcast_if_small
-from salesframe.session import checkpoint_dir
+from salesframe.operators.ranking import global_row_number
 from salesframe.sources.tables import Tables
 
 SERIES = ["store_nbr", "item_nbr"]
@@ -208,31 +208,15 @@ def sample_series(daily_sales: DataFrame, n: int = 100, seed: str = "42",
 def sales_row_range(daily_sales: DataFrame, skip: int = 1000, n: int | None = 5000) -> DataFrame:
     """Rows whose id ranks in ``(skip, skip + n]`` among the distinct ids.
 
-    The ids are range-partitioned and sorted, the layout is checkpointed so
-    both passes see the same partitions, per-partition counts (one number per
-    partition) give each partition's first rank, and the wanted ranks are
-    then selected where they lie. No step gathers the rows in one task.
+    Ranks come from an exact distributed row number over the sorted ids, so
+    no step gathers the rows in one task, and 'all' (n = None) keeps every
+    row after the skipped block.
     """
-    spark = daily_sales.sparkSession
-    checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (daily_sales.dropDuplicates(["id"])
-               .repartitionByRange(parts, "id").sortWithinPartitions("id")
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
-    counts = sorted((r["_pid"], r["count"]) for r in ordered.groupBy("_pid").count().collect())
-    starts, total = {}, 0
-    for pid, cnt in counts:
-        starts[pid] = total
-        total += cnt
-    first_rank = F.element_at(F.create_map(*[x for pid, s in starts.items()
-                                             for x in (F.lit(pid), F.lit(s))]), F.col("_pid"))
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    rank = first_rank + local + 1
-    hi = F.lit(True) if n is None else (rank <= skip + n)
-    return ordered.where((rank > skip) & hi).select("id", "date", "store_nbr", "item_nbr",
-                                                    "unit_sales", "onpromotion")
+    once = daily_sales.dropDuplicates(["id"])
+    ranked = global_row_number(once, ["id"], "_rank")
+    hi = F.lit(True) if n is None else (F.col("_rank") <= skip + n)
+    return ranked.where((F.col("_rank") > skip) & hi).select(
+        "id", "date", "store_nbr", "item_nbr", "unit_sales", "onpromotion")
 
 
 # --------------------------------------------------------------------------- jobs
