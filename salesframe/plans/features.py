@@ -376,16 +376,20 @@ def preset_cutoffs(preset: str) -> dict[str, str]:
     return out
 
 
-def _with_split_and_weight(df: DataFrame, splits: dict[str, str], item_catalog: DataFrame) -> DataFrame:
-    split = F.element_at(F.create_map(*[v for c, s in splits.items() for v in (d(c), F.lit(s))]),
-                         F.col("cutoff"))
+def with_weight(df: DataFrame, item_catalog: DataFrame) -> DataFrame:
+    """Sample weight 1.25 for perishable items, else 1."""
     perish = broadcast_if_small(item_catalog.select("item_nbr", F.col("perishable").alias("_perishable")))
     return (df.join(perish, "item_nbr", "left")
-              .withColumn("split", split)
               .withColumn("weight", 1.0 + 0.25 * F.coalesce(F.col("_perishable"), F.lit(0)).cast("double"))
               .drop("_perishable"))
 
 
+def _with_split_and_weight(df: DataFrame, splits: dict[str, str], item_catalog: DataFrame) -> DataFrame:
+    split = F.element_at(F.create_map(*[v for c, s in splits.items() for v in (d(c), F.lit(s))]),
+                         F.col("cutoff"))
+    return with_weight(df, item_catalog).withColumn("split", split)
+
+
 def training_matrix_boosted(t: Tables, preset: str) -> DataFrame:
     """Basic features with targets, split and sample weight for one boosted preset."""
     splits = preset_cutoffs(preset)
