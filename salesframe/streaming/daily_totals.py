@@ -69,7 +69,7 @@ def start_daily_totals(spark: SparkSession, sales_path: str, schema: T.StructTyp
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    rows = reader.parquet(stream_glob(sales_path))
+    rows = reader.parquet(stream_glob(spark, sales_path))
     writer = (daily_totals(rows).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(table.write_batch))

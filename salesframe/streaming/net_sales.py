@@ -48,11 +48,17 @@ def monthly_net_sales(lines: DataFrame, order_headers: DataFrame, product_catalo
         F.count(F.lit(1)).alias("line_count"))
 
 
-def stream_glob(path: str) -> str:
-    """A glob over a table stored as one file or as a folder of files: the
-    file stream source takes a plain path as its partition base, which must
-    be a folder, while a glob lets it list whatever matches."""
-    return path.rstrip("/") + "*"
+def stream_glob(spark: SparkSession, path: str) -> str:
+    """A glob over a table stored as one file or as a folder of files (or of
+    delivery folders): the file stream source takes a plain path as its
+    partition base, which must be a folder, while a glob lets it list
+    whatever matches."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path.rstrip("/") + "/*"
+    return path + "*"
 
 
 def start_monthly_net_sales(spark: SparkSession, lines_path: str, folder: str, table: UpsertTable,
@@ -62,7 +68,7 @@ def start_monthly_net_sales(spark: SparkSession, lines_path: str, folder: str, t
     reader = spark.readStream.schema(t.order_lines.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    lines = reader.parquet(stream_glob(lines_path))
+    lines = reader.parquet(stream_glob(spark, lines_path))
     totals = monthly_net_sales(lines, t.order_headers, t.product_catalog, t.product_line_lists)
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
