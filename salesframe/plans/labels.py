@@ -179,6 +179,11 @@ def eligible_lines(order_lines: DataFrame, order_headers: DataFrame, product_cat
 
 # --------------------------------------------------------------------------- labels
 
+def from_cents(col: str) -> Column:
+    """A 64-bit count of cents as decimal(24,2), exactly."""
+    return (F.col(col).cast("decimal(22,0)") * F.lit(0.01).cast("decimal(2,2)")).cast("decimal(24,2)")
+
+
 def label_sums(items: DataFrame, cohort_first: DataFrame, cutoffs: Sequence,
                floor=HISTORY_FLOOR, future_inclusive: bool = True,
                history_only: bool = False) -> DataFrame:
@@ -194,10 +199,13 @@ def label_sums(items: DataFrame, cohort_first: DataFrame, cutoffs: Sequence,
     anchors = F.array(*[anchor_struct(c) for c in cutoffs])
     upper = (lambda a: a["cutoff"]) if history_only else (lambda a: a["f12"])
     seen = F.filter(anchors, lambda a: (ts >= ts_lit(floor)) & (ts <= upper(a)))
-    paired = items.select("doctor_id", ts, F.coalesce(F.col("total_charge"), F.lit(0)).alias("charge"),
-                          F.explode(seen).alias("a"))
+    # Charges are summed as whole cents in 64-bit integers (exact, and on
+    # Spark's fast path; a decimal(24,2) buffer would use BigDecimal), then
+    # turned back into decimal(24,2) once per result row.
+    cents = (F.coalesce(F.col("total_charge"), F.lit(0)) * 100).cast("long")
+    paired = items.select("doctor_id", ts, cents.alias("cents"), F.explode(seen).alias("a"))
     c = F.col("a.cutoff")
-    charge = F.col("charge")
+    charge = F.col("cents")
 
     def total(cond):
         return F.sum(F.when(cond, charge).otherwise(F.lit(0)))
@@ -209,10 +217,11 @@ def label_sums(items: DataFrame, cohort_first: DataFrame, cutoffs: Sequence,
     sums = (paired.groupBy("doctor_id", c.alias("month0"))
                   .agg(*past, *future, total(ts <= c).alias("total_historical_sales"),
                        F.count(F.when(ts <= c, 1)).alias("_past_items")))
+    money = [c for c in LABEL_COLUMNS if c not in ("doctor_id", "month0")]
     return (sums.where(F.col("_past_items") > 0)
                 .join(cohort_first, "doctor_id", "inner")
                 .where(F.col("first_invoice") <= F.col("month0"))
-                .select(*LABEL_COLUMNS))
+                .select("doctor_id", "month0", *[from_cents(m).alias(m) for m in money]))
 
 
 def customer_labels(t: Tables, cutoffs: Sequence, floor=HISTORY_FLOOR, future_inclusive: bool = True,
