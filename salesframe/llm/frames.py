@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def membership(values: DataFrame, slots: int) -> Callable[[Column], Column] | None:
+    """A test that holds for every value in the one column of ``values`` and for
+    few others, from a bit set of fixed size; None when there are no values."""
+    slot = lambda value: F.pmod(F.xxhash64(value), F.lit(slots))
+    found = (values.select(slot(F.col(values.columns[0])).alias("slot")).groupBy(F.expr("slot div 64").alias("place"))
+                   .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).collect())
+    if not found:
+        return None
+    bits = ["0"] * (slots // 64)
+    for row in found:
+        bits[row["place"]] = str(row["bits"])
+    table = F.split(F.lit(",".join(bits)), ",").cast("array<bigint>")
+    return lambda value: F.getbit(F.get(table, F.floor(slot(value) / 64).cast("int")), (slot(value) % 64).cast("int")) == 1
+
+
 def single_spaced(text: Column) -> Column:
     """``text`` with every run of ASCII white space as one space; null is empty.
 

@@ -8,13 +8,14 @@ compared with their most central text first, not pair by pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from salesframe.llm.frames import framed, single_spaced, stored, unframed
+from salesframe.llm.frames import framed, membership, single_spaced, stored
 from salesframe.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -22,6 +23,8 @@ SIMILARITY = 0.8
 # At similarity 0.8, two texts share no band with a probability of 6 in 100,000.
 BANDS, BAND_SIZE = 32, 6
 CENTRAL_ROUNDS = 2
+PART_SHINGLES = 100_000
+FILTER_SLOTS = 1 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -57,7 +60,17 @@ def bag_signatures(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, o
     return first
 
 
-def _bags(lists: pa.Array) -> pa.Array:
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bags and band keys of texts, for parts of a batch that hold about as many shingles each."""
+    for batch in batches:
+        hashes, lists = batch.columns
+        part = lists.offsets.to_numpy()[:-1] // PART_SHINGLES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(lists)] if len(lists) else []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            yield pa.RecordBatch.from_arrays([hashes[a:b], *_few_bags(lists[a:b])], ["_hash", "bag", "bands"])
+
+
+def _few_bags(lists: pa.ListArray) -> tuple[pa.Array, pa.Array]:
     """For each list of shingles: its members, further copies of one told apart, and its band keys."""
     sizes = np.diff(lists.offsets.to_numpy())
     flat = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
@@ -76,7 +89,7 @@ def _bags(lists: pa.Array) -> pa.Array:
         keys = _mixed(keys ^ first[:, i::BAND_SIZE])
     bands = pa.ListArray.from_arrays(pa.array(np.arange(len(lists) + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64)))
     offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(members.view(np.int64))), bands], ["bag", "bands"])
+    return pa.ListArray.from_arrays(offsets, pa.array(members.view(np.int64))), bands
 
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -110,10 +123,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shingles = F.transform(F.array(F.split("words", " ")), lambda w: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE_WORDS, F.lit(0))),
         lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)])))[0]
-    longs = ArrayType(LongType())
-    bags = F.arrow_udf(_bags, StructType([StructField("bag", longs), StructField("bands", longs)]))
-    nodes = stored(texts.select("_hash", shingles.alias("shingles")).groupBy("_hash").agg(F.any_value("shingles").alias("shingles"))
-                        .select("_hash", bags("shingles").alias("b")).select("_hash", "b.*")
+    nodes = stored(texts.groupBy("_hash").agg(F.any_value("words").alias("words"))
+                        .select("_hash", shingles.alias("shingles"))
+                        .mapInArrow(_bags, "_hash string, bag array<long>, bands array<long>")
                         .withColumn("node", F.monotonically_increasing_id()), "shingle-bags")
     bucketed = nodes.select("node", F.size("bag").alias("size"), F.explode("bands").alias("bucket"))
     sizes = stored(bucketed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes")
@@ -143,8 +155,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         compared = pairs if compared is None else compared.unionByName(pairs)
+        asked = membership(pairs.select(F.explode(F.array("a", "b"))), FILTER_SLOTS)
+        if asked is None:
+            continue
+        some = bag.where(asked(F.col("node")))
         common = F.size(F.array_intersect("bag_a", "bag_b"))
-        links = (pairs.join(bag.toDF("a", "bag_a"), "a").join(bag.toDF("b", "bag_b"), "b")
+        links = (pairs.join(some.toDF("a", "bag_a"), "a").join(some.toDF("b", "bag_b"), "b")
                       .where(common >= F.lit(similarity) * (F.size("bag_a") + F.size("bag_b") - common)).select("a", "b"))
         classes = _merged(classes, stored(links, "links"))
     classed = stored(hashed.join(nodes.select("_hash", "node"), "_hash").join(classes, "node").select("_id", "class"), "classed")

@@ -8,13 +8,11 @@ generalised wherever it occurs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from salesframe.llm.frames import stored
+from salesframe.llm.frames import membership, stored
 from salesframe.sources.tables import read_table
 
 # Patterns by kind. They never give characters back (++), and start only where a
@@ -81,21 +79,6 @@ def base_spans(text: Column) -> Column:
     return F.concat(*[_matches(text, kind) for kind in KINDS])
 
 
-def _membership(words: DataFrame, slots: int) -> Callable[[Column], Column] | None:
-    """A test that holds for every word of ``words`` and for few others, from a
-    bit set of fixed size; None when there are no words."""
-    slot = lambda word: F.pmod(F.xxhash64(word), F.lit(slots))
-    found = (words.select(slot(F.col("word")).alias("slot")).groupBy(F.expr("slot div 64").alias("place"))
-                  .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).collect())
-    if not found:
-        return None
-    bits = ["0"] * (slots // 64)
-    for row in found:
-        bits[row["place"]] = str(row["bits"])
-    table = F.split(F.lit(",".join(bits)), ",").cast("array<bigint>")
-    return lambda word: F.getbit(F.get(table, F.floor(slot(word) / 64).cast("int")), (slot(word) % 64).cast("int")) == 1
-
-
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
@@ -126,7 +109,7 @@ def disclosing_terms(docs: DataFrame, min_wordings: int = MIN_WORDINGS, max_doub
                        .groupBy("value", "word").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("wordings"))
                        .where((F.col("wordings") >= min_wordings) & (2 * F.col("wordings") >= F.col("together"))),
                    "disclosing-pairs")
-    asked = _membership(pairs.select("word"), slots)
+    asked = membership(pairs.select("word"), slots)
     if asked is None:
         return pairs.select("word")
     anywhere = (docs.select(F.explode(F.filter(_words(F.col("_text")), asked)).alias("word"))
@@ -145,7 +128,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", **thresholds) ->
     whole = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("_text"),
                         base_spans(F.col(text_col)).alias("_spans"))
     terms = disclosing_terms(whole.select("_text", "_spans"), **thresholds)
-    listed = _membership(terms, FILTER_SLOTS)
+    listed = membership(terms, FILTER_SLOTS)
     base = F.col("_spans").cast("array<struct<kind:string,start:int,end:int,value:string>>")
     plain = F.transform(base, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     whole = whole.select("row", F.col("_text").alias("text"), plain.alias("spans"))
