@@ -58,8 +58,6 @@ STAGE_COLUMNS = ["order_id", "doctor_id", "date_invoiced", "total_charge", "pf_p
 
 def ts_lit(value) -> Column:
     """A local-time (no zone) timestamp literal from text or a datetime."""
-    if isinstance(value, (dt.datetime, dt.date)):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
@@ -237,12 +235,12 @@ def customer_labels(t: Tables, cutoffs: Sequence, floor=HISTORY_FLOOR, future_in
 
 def _shift_text(ts_text: str, months: int) -> str:
     """Text timestamp moved by calendar months with month-end clamping."""
-    d = dt.datetime.strptime(str(ts_text)[:19], "%Y-%m-%d %H:%M:%S")
+    d = dt.datetime.fromisoformat(str(ts_text))
     y, m = divmod(d.month - 1 + months, 12)
     year, month = d.year + y, m + 1
     nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
     day = min(d.day, (nxt - dt.timedelta(days=1)).day)
-    return d.replace(year=year, month=month, day=day).strftime("%Y-%m-%d %H:%M:%S")
+    return str(d.replace(year=year, month=month, day=day))
 
 
 def account_spine(accounts: DataFrame, order_headers: DataFrame, cutoffs: Sequence,

@@ -32,7 +32,9 @@ class UpsertTable:
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: for each key, its row from the newest batch."""
         log_schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-        if not os.path.exists(self.path) and "://" not in self.path:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        # The table may lie in a store that only Spark's file systems reach.
+        if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
             return spark.createDataFrame([], self.schema)
         log = spark.read.schema(log_schema).parquet(self.path)
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
