@@ -3,7 +3,8 @@
 A text is a bag of shingles. BagMinHash signatures agree in each place with a
 probability equal to the weighted Jaccard similarity of two bags; texts that
 agree in a whole band are compared exactly. Buckets of many alike texts are
-compared with their most central text first, not pair by pair.
+compared with their most central texts first; what these leave apart must
+agree in two bands to be compared.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from salesframe.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# At similarity 0.8, two texts share no band with a probability of 6 in 100,000.
+# At similarity 0.8, two texts share no band with a probability of 6 in 100,000,
+# and fewer than two with one of 7 in 10,000.
 BANDS, BAND_SIZE = 32, 6
 CENTRAL_ROUNDS = 2
 PART_SHINGLES = 100_000
@@ -107,6 +109,17 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     return classes
 
 
+def _in_two_buckets(members: DataFrame) -> DataFrame:
+    """``members`` of buckets as members of pairs of buckets.
+
+    Texts that share a common passage only often agree in one band, hardly ever
+    in two. A text has at most one bucket in each band, so its list is short.
+    """
+    both = F.expr("flatten(transform(own, (x, i) -> transform(slice(own, i + 2, size(own)), y -> xxhash64(x, y))))")
+    return (members.groupBy("node", "class", "size").agg(F.sort_array(F.collect_list("bucket")).alias("own"))
+                   .select("node", "class", "size", F.explode(both).alias("bucket")))
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Every row's id as ``doc_id``, and ``class_id``, ``class_size`` and ``kept``.
 
@@ -135,8 +148,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     classes, bag, compared, heads = nodes.select("node", F.col("node").alias("class")), nodes.select("node", "bag"), None, None
     for turn in range(CENTRAL_ROUNDS + 1):
         # Buckets whose texts are all of one class are settled. In the others, all
-        # texts meet the most central one, then the next; what is still apart
-        # after that is compared pair by pair, so that no link is lost.
+        # texts meet the most central one, then the next; texts still apart
+        # after that are compared where they share two buckets.
         now = members.join(classes, "node")
         mixed = now.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
         now = stored(now.join(stored(mixed.select("bucket"), "mixed-buckets"), "bucket"), "mixed-members")
@@ -147,6 +160,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                          F.col("h.size").alias("size_b")), "bucket-heads")
             heads = chosen.select("bucket", F.col("b").alias("node"))
         else:
+            now = stored(_in_two_buckets(now), "bucket-pairs")
             chosen = now.select("bucket", F.col("node").alias("b"), F.col("class").alias("y"), F.col("size").alias("size_b"))
         met = now.join(chosen, "bucket").where((F.col("class") != F.col("y")) & (
             F.least("size", "size_b") >= F.lit(similarity) * F.greatest("size", "size_b")))
