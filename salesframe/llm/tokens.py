@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 # numbers and other signs, each with one leading space, and white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _CUT = "\x01"
+PART_BYTES = 2 << 20  # texts encoded at a time, a longer one alone; bounds a task's memory
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -110,8 +111,9 @@ def _per_text(spark: SparkSession, tokenizer: str, returns: str, result) -> call
     @F.arrow_udf(returns)
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = text_encoder(vocabulary.value)
-        parts = [result(encoder.encode(texts[i:i + 4000])) for i in range(0, len(texts), 4000)]
-        return pa.concat_arrays(parts) if parts else result(encoder.encode(texts))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        cuts = [0, *(np.flatnonzero(np.diff(ends // PART_BYTES)) + 1).tolist(), len(texts)]
+        return pa.concat_arrays([result(encoder.encode(texts[a:b])) for a, b in zip(cuts[:-1], cuts[1:])])
 
     return encoded
 
