@@ -4,7 +4,7 @@ import random
 
 from pyspark.ml.feature import VectorAssembler
 
-from salesframe.plans.models import BoostedPreset, _fit_boosted_horizon, early_stop_round
+from salesframe.plans.models import BOOSTED_PRESETS, BoostedPreset, _fit_boosted_horizon, early_stop_round
 
 
 def test_training_stops_after_patience():
@@ -12,6 +12,10 @@ def test_training_stops_after_patience():
     assert early_stop_round([5, 4, 3], 3) == (3, None)
 
 
+def test_presets_keep_their_learning_rates():
+    assert {name: p.step_size for name, p in BOOSTED_PRESETS.items()} == {"boosted_a": 0.05, "boosted_b": 0.5}
+
+
 def test_best_round_is_kept_and_the_deciding_feature_ranks_first(spark):
     rng = random.Random(0)
     rows = [(1.0, x, rng.random(), 3.0 * (x > 0.4) + x) for x in (rng.random() for _ in range(600))]
