@@ -27,6 +27,9 @@ KINDS = {
 TERM = "term"
 WORD = r"\p{L}{3,}"
 REACH_CHARS = 60
+MARGIN_CHARS = 200  # beyond the reach, for the words around those within it
+AROUND_WORDS = 5  # on each side of a word, they tell its passage
+COPIED_WORDS = 5  # fewer equal words are no copy
 MIN_WORDINGS = 3
 MAX_DOUBT_BITS = 1.0
 FILTER_SLOTS = 1 << 18
@@ -83,38 +86,54 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
+def _passage(words: Column, i: Column) -> Column:
+    """A hash of the i-th word with those around it; null where they are so few that they may recur without being copied."""
+    first = F.greatest(i - AROUND_WORDS, F.lit(0))
+    around = F.slice(words, first + 1, i - first + AROUND_WORDS + 1)
+    return F.when(F.size(around) >= COPIED_WORDS, F.xxhash64(i - first, around))
+
+
 def disclosing_terms(docs: DataFrame, min_wordings: int = MIN_WORDINGS, max_doubt: float = MAX_DOUBT_BITS,
                      reach: int = REACH_CHARS, slots: int = FILTER_SLOTS) -> DataFrame:
     """Words that disclose a protected value, as column ``word``.
 
     ``docs`` has ``_text`` and ``_spans``. For a word t and a value e, the doubt
     that t leaves is the information of e less what t and e share,
-    IC(e) - PMI(t; e) = -log2 P(e | t), taken over all occurrences of t in the
-    corpus. It must be at most ``max_doubt`` bits, on evidence of at least
-    ``min_wordings`` different wordings; copies of one passage are one wording,
-    and must not make up most of the evidence.
+    IC(e) - PMI(t; e) = -log2 P(e | t), taken over all passages of the corpus
+    that hold t. It must be at most ``max_doubt`` bits, on evidence of at least
+    ``min_wordings`` different passages. Copies of a passage count once, beside
+    the value and elsewhere; only short phrases elsewhere count each time.
     """
+    wide = reach + MARGIN_CHARS
+    close = lambda side, cut: F.size(_words(F.when(F.length(side) < reach, side).otherwise(F.regexp_replace(side, cut, ""))))
     near = (docs.where(F.size("_spans") > 0).select("_text", F.explode("_spans").alias("s"))
             .select(F.lower("s.value").alias("value"),
-                    F.expr(f"substring(_text, greatest(s.start - {reach}, 0) + 1, least(s.start, {reach}))").alias("before"),
-                    F.expr(f"substring(_text, s.end + 1, {reach})").alias("after"))
-            # Words that the window may have cut are left out.
-            .select("value", F.concat(
-                _words(F.when(F.length("before") < reach, F.col("before")).otherwise(F.regexp_replace("before", r"^\p{L}++", ""))),
-                _words(F.when(F.length("after") < reach, F.col("after")).otherwise(F.regexp_replace("after", r"\p{L}++$", "")))
-            ).alias("words"))
-            .select("value", "words", F.posexplode("words").alias("i", "word"))
-            .select("value", "word", F.xxhash64(F.expr("get(words, i - 1)"), F.expr("get(words, i + 1)")).alias("wording")))
-    pairs = stored(near.groupBy("value", "word", "wording").agg(F.count(F.lit(1)).alias("n"))
-                       .groupBy("value", "word").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("wordings"))
-                       .where((F.col("wordings") >= min_wordings) & (2 * F.col("wordings") >= F.col("together"))),
-                   "disclosing-pairs")
+                    F.expr(f"substring(_text, greatest(s.start - {wide}, 0) + 1, least(s.start, {wide}))").alias("before"),
+                    F.expr(f"substring(_text, s.end + 1, {wide})").alias("after"))
+            # Words that the reach may have cut are left out.
+            .select("value", F.concat(_words(F.col("before")), _words(F.col("value")), _words(F.col("after"))).alias("words"),
+                    F.size(_words(F.col("before"))).alias("start"), F.size(_words(F.col("value"))).alias("inside"),
+                    close(F.right("before", F.lit(reach)), r"^\p{L}++").alias("n_before"),
+                    close(F.left("after", F.lit(reach)), r"\p{L}++$").alias("n_after"))
+            .select("*", F.posexplode("words").alias("i", "word"))
+            .where("i between start - n_before and start - 1 or i between start + inside and start + inside + n_after - 1")
+            .select("value", "word", _passage(F.col("words"), F.col("i")).alias("passage"), F.xxhash64("words", "i").alias("wording")))
+    counted = F.sum(F.when(F.col("passage").isNull(), F.col("n")).otherwise(1))
+    near = stored(near.groupBy("value", "word", "passage", F.when(F.col("passage").isNull(), F.col("wording")).alias("wording"))
+                      .agg(F.count(F.lit(1)).alias("n")), "words-near-values")
+    # A word with too many passages beside other values needs no search of the corpus.
+    least = near.groupBy("word").agg(F.count_distinct("passage").alias("least"))
+    pairs = stored(near.groupBy("value", "word").agg(F.count(F.lit(1)).alias("together"), counted.alias("beside"))
+                       .where(F.col("together") >= min_wordings).join(least, "word")
+                       .where(F.col("least") <= F.col("together") * 2.0 ** max_doubt), "disclosing-pairs")
     asked = membership(pairs.select("word"), slots)
     if asked is None:
         return pairs.select("word")
-    anywhere = (docs.select(F.explode(F.filter(_words(F.col("_text")), asked)).alias("word"))
-                    .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
-    doubt = F.log2("occurrences") - F.log2("together")
+    held = F.transform(F.array(_words(F.col("_text"))), lambda words: F.filter(F.transform(words, lambda word, i: F.when(
+        asked(word), F.struct(word.alias("word"), _passage(words, i).alias("passage")))), lambda found: found.isNotNull()))[0]
+    anywhere = (docs.select(F.explode(held).alias("o")).groupBy("o.word", "o.passage").agg(F.count(F.lit(1)).alias("n"))
+                    .groupBy("word").agg(counted.alias("anywhere")))
+    doubt = F.log2(F.col("together") + F.greatest(F.col("anywhere") - F.col("beside"), F.lit(0))) - F.log2("together")
     return stored(pairs.join(anywhere, "word").where(doubt <= max_doubt).select("word").distinct(), "disclosing-terms")
 
 

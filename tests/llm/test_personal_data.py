@@ -58,6 +58,20 @@ def test_disclosing_words_are_found_everywhere(spark):
     assert texts.count("wrote from today") == 9 and texts.count(None) == 1 and len(texts) == len(rows + copies + others)
 
 
+def test_copies_neither_hide_a_disclosed_name_nor_disclose_a_word(spark):
+    # Made-up letters: a name signs different ones, and one letter with it is copied often.
+    letters = [f"{a} {b} {c} {a}ly {b}ly regards Zorbala me@x.org" for a, b, c in
+               [("once", "later", "then"), ("maybe", "never", "soon"), ("green", "blue", "white"), ("north", "south", "east")]]
+    far = "some words that keep both ends of this letter well apart from each other in every one of its many copies"
+    copied = [f"Zorbala sends you this letter about the harbour {far} write to Zorbala at me@x.org"] * 100
+    harbour = [f"{w} boats left the harbour {w}ly before {w}ness came" for w in ("two", "red", "old", "big", "slow", "fast")]
+    copied += ["come and see our harbour or write to me@x.org today"] * 100
+    docs = spark.createDataFrame([(t,) for t in letters + copied + harbour + ["only Zorbala here"]], "text string")
+    texts = [r["text"] for r in mask_personal_data(docs).collect()]
+    assert "only [TERM] here" in texts and not any("Zorbala" in t for t in texts)
+    assert sum("harbour" in t for t in texts) == 206
+
+
 def test_overlaps_and_empty_table(spark):
     docs = spark.createDataFrame([("call +4111111111111 or 4111111111111111 é",)], "text string")
     assert re.fullmatch(r"call \[\w+\] or \[CARD\] é", mask_personal_data(docs).first()[0])
