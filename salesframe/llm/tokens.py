@@ -39,11 +39,12 @@ class TextEncoder:
 
     def __init__(self, vocabulary: bytes):
         parsed = json.loads(vocabulary)
-        special = {t["content"] for t in parsed["added_tokens"]}
+        special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         signs = _byte_of_sign()
         ranks = {bytes(signs[c] for c in token): i
                  for token, i in parsed["model"]["vocab"].items() if token not in special}
-        self._bpe = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._bpe = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._markers = list(special)
         self._bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._bytes[list(ranks.values())] = [len(token) for token in ranks]
 
@@ -77,10 +78,13 @@ class TextEncoder:
 
         A single space between two words always starts a new piece of the
         split pattern, so texts are cut there and each different word is
-        encoded once. Texts with longer runs of spaces are encoded whole.
+        encoded once. Texts with longer runs of spaces are encoded whole, and so
+        are those with a marker such as ``<|endoftext|>``, which is a single id.
         """
         texts = pc.fill_null(texts, "").cast(pa.large_string())
-        whole = pc.or_(pc.match_substring(texts, "  "), pc.match_substring(texts, _CUT))
+        whole = pc.match_substring(texts, "  ")
+        for found in (_CUT, *self._markers):
+            whole = pc.or_(whole, pc.match_substring(texts, found))
         cut = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), " ", _CUT + " "), _CUT)
         words = cut.flatten().dictionary_encode()
         flat, sizes = self._words(words.dictionary)
@@ -93,7 +97,7 @@ class TextEncoder:
         if pc.any(whole).as_py():
             parts = np.split(ids, offsets[1:-1])
             for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
-                parts[i] = np.array(self._bpe.encode_ordinary(texts[i].as_py()), np.int32)
+                parts[i] = np.array(self._bpe.encode(texts[i].as_py(), allowed_special="all"), np.int32)
             ids = np.concatenate(parts)
             offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))

@@ -22,6 +22,16 @@ def test_ids_equal_the_library():
     assert encoder.encode(pa.array([], pa.string())).to_pylist() == []
 
 
+def test_markers_in_texts_are_single_ids():
+    # Made-up texts that hold the end marker, whole and in part.
+    texts = ["<|endoftext|>", "one text<|endoftext|>another one", "a  b <|endoftext|> c", "<|endoftext|><|endoftext|>\n", "<|endoftext|", "plain text"]
+    with open(tokenizer_file(), "rb") as file:
+        got = TextEncoder(file.read()).encode(pa.array(texts)).to_pylist()
+    library = Tokenizer.from_file(tokenizer_file())
+    assert got == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert got[0] == [library.token_to_id("<|endoftext|>")]
+
+
 def check(histogram, lengths):
     rows = histogram.collect()
     assert [r["n_tokens"] for r in sorted(rows)] == sorted(set(lengths))
