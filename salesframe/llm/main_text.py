@@ -1,8 +1,8 @@
 """The main text of web pages, found by scoring the page's tree.
 
 Paragraphs earn points for length and commas and pass them to the elements
-around them, half as many with each level; links discount an element. The best
-container is kept with those of its siblings that belong to the article.
+around them, half as many with each level; links discount an element. What
+stands around the best container is kept too, except clutter and link lists.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "select", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 PARAGRAPHS = {"p", "pre", "blockquote", "li", "dt", "dd", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "figcaption"}
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BLOCKS = PARAGRAPHS | {"html", "body", "div", "article", "main", "section", "ul", "ol", "dl", "table", "thead", "tbody",
                        "tfoot", "tr", "caption", "figure", "address", "details", "summary", "center", "fieldset", "hr",
                        "header", "hgroup", "nav", "footer", "aside", "form", "dialog", "menu", "button"}
@@ -160,14 +159,24 @@ def _worth(element: _Element) -> float:
     return element.points * (1 - element.linked / max(1, element.chars))
 
 
-def _blocks(element: _Element) -> list[str]:
+def _is_link_list(element: _Element) -> bool:
+    return element.tag not in PARAGRAPHS and element.linked > element.chars / 2
+
+
+def _holds_sentences(part: str | _Element) -> bool:
+    if isinstance(part, str):
+        return len(part) >= 25
+    return not part.clutter and not _is_link_list(part) and part.chars - part.linked >= 25
+
+
+def _blocks(element: _Element, link_lists: bool = True) -> list[str]:
     """The texts inside an element in page order, without clutter."""
     found, waiting = [], [element]
     while waiting:
         part = waiting.pop()
         if isinstance(part, str):
             found.append(part)
-        elif not part.clutter:
+        elif not part.clutter and (link_lists or part is element or not _is_link_list(part)):
             waiting.extend(reversed(part.parts))
     return found
 
@@ -190,13 +199,13 @@ def main_text(html: str | None) -> str:
         return ""
     if not best.parent:
         return "\n".join(_blocks(best))
-    kept = []
-    for part in best.parent.parts:
-        if part is best or not isinstance(part, str) and not part.clutter and (
-                part.tag in HEADINGS or _worth(part) >= max(1, _worth(best) / 5)
-                or part.tag in PARAGRAPHS and part.chars >= 25 and part.linked < part.chars / 4):
-            kept += _blocks(part)
-    return "\n".join(kept)
+    # An article may be spread over several elements: their common parent holds it.
+    holder = inner = best.parent
+    while inner.parent:
+        if any(part is not inner and _holds_sentences(part) for part in inner.parent.parts):
+            holder = inner.parent
+        inner = inner.parent
+    return "\n".join(_blocks(holder, link_lists=False))
 
 
 def main_text_column(html: Column) -> Column:

@@ -25,6 +25,16 @@ def test_only_the_article_stays(page):
     assert main_text(html) == f"T\n{LONG}\nb < c"
 
 
+@pytest.mark.parametrize("page", [
+    "<body>{M}<div><section>{P}</section>bare<section><p>{L}</p></section><p>short</p>{U}</div>{S}",
+    "<body>{M}<div><div><div>{P}</div></div>bare<div><div><p>{L}</p></div><p>short</p></div>{U}</div>{S}",
+])
+def test_an_article_in_several_elements_stays_whole(page):
+    links = "<ul><li><a href=/1>Another story, to be read elsewhere</a><li><a href=/2>One more</a></ul>"
+    html = page.replace("{P}", f"<p>{LONG * 5}</p>" * 10).replace("{L}", LONG).replace("{M}", MENU).replace("{S}", SIDE)
+    assert main_text(html.replace("{U}", links)) == "\n".join([LONG * 5] * 10 + ["bare", LONG, "short"])
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain, text", "<p>open < tag", "<!-- x", "<script>x", "</p></div>", MENU, "<div>" * 50_000 + "deep",
              "<p>" + "word " * 100_000, '<p title="a>b">c</p>']
