@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm.frames import framed, single_spaced, stored, unframed
+from salesframe.llm.frames import framed, row_key, single_spaced, stored, unframed
 from salesframe.sources.tables import read_table
 
 PREFIX_CHARS = 256
@@ -77,10 +77,8 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each different text, columns unchanged."""
-    whole = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = mark_exact_copies(whole, "id", "text", carry=["row"]).where("kept")
-    one_each = marked.where("group_size > 1").dropDuplicates(["keep_id"])
-    return marked.where("group_size = 1").unionByName(one_each).select("row.*")
+    whole = docs.select(F.struct("*").alias("row"), row_key(id_col).alias("id"), F.col(text_col).alias("text"))
+    return mark_exact_copies(whole, "id", "text", carry=["row"]).where("kept").select("row.*")
 
 
 def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,12 @@ def unframed(rows: DataFrame, carried: Sequence[str], **outputs: Column) -> Data
     return rows.select(*kept, *[c.alias(n) for n, c in outputs.items()])
 
 
+def row_key(id_col: str) -> Column:
+    """A key that each row has alone, in the order of ids with null ids last,
+    for tables whose ids may be null or shared. It must be stored to last."""
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("number"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back: later steps neither
     repeat its work nor depend on the executors that did it."""

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm.frames import framed, membership, single_spaced, stored
+from salesframe.llm.frames import framed, membership, row_key, single_spaced, stored
 from salesframe.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -171,8 +171,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each class, columns unchanged."""
-    dropped = near_copies(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped")), "left_anti")
+    rows = stored(docs.select(F.struct("*").alias("row"), row_key(id_col).alias("key")), "keyed-texts")
+    texts = rows.select("key", F.col("row").getField(text_col).alias("text"))
+    dropped = near_copies(texts, "key", "text").where("not kept").select("doc_id.number")
+    return rows.withColumn("number", F.col("key.number")).join(dropped, "number", "left_anti").select("row.*")
 
 
 def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,3 +22,13 @@ def test_stages_keep_clean_documents_once(spark):
     packed = corpus_pipeline.STAGES[4][1](spark, docs, "").collect()
     assert sorted({r["doc_id"] for r in packed}) == [0, 3, 7]
     assert all(len(r["ids"]) == r["length"] for r in packed)
+
+
+def test_rows_with_shared_or_null_ids_are_told_apart(spark):
+    a, b, c, d = (" ".join(f"word{i}x{j}" for j in range(80)) for i in range(4))
+    rows = [(None, a), (None, a), (None, b), (1, c), (1, c), (1, d), (2, c + " more"), (None, b + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.exact_dedup(spark, docs, "").checkpoint()
+    assert sorted(r["text"] for r in once.collect()) == sorted({t for _, t in rows})
+    left = [r["text"] for r in corpus_pipeline.near_dedup(spark, once, "").collect()]
+    assert sorted(t.removesuffix(" more") for t in left) == sorted([a, b, c, d])
