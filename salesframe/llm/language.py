@@ -15,7 +15,7 @@ from salesframe.sources.tables import read_table
 
 SLOTS = 1 << 16
 ORDERS = (1, 2, 3)
-FIT_DOCUMENTS = 4000  # per language
+FIT_DOCUMENTS = 4000  # different texts per language
 UNKNOWN = "und"
 _CHUNK_CHARS = 1 << 20
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
@@ -61,17 +61,17 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                   per_language: int = FIT_DOCUMENTS) -> tuple[list[str], np.ndarray]:
     """The languages, and log P(n-gram slot | language) as a matrix slots x languages.
 
-    Learns from about ``per_language`` documents of each language, drawn by a
-    hash of the text, or from all where there are fewer. Rows without a
-    language or text teach nothing.
+    Learns from about ``per_language`` different texts of each language, drawn by
+    a hash of the text, or from all where there are fewer. Copies of a text and
+    rows without a language or text teach nothing.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    found = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    found = {r["lang"]: r["count"] for r in labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     languages = sorted(found)
     if not languages:
         return [], np.zeros((SLOTS, 0), np.float32)
     shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / found[lang]))])
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000).distinct()
 
     def count(batches):
         totals = np.zeros((len(languages), SLOTS), np.int64)

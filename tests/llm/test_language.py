@@ -31,6 +31,14 @@ def test_texts_without_letters_and_long_texts(spark):
     assert [r["p"]["score"] for r in got][:3] == [0, 0, 0]
 
 
+def test_copies_change_nothing(spark):
+    # Made-up texts, one of them copied far more often than there are others.
+    texts = [(f"1 text {chr(97 + i % 26) * 3} {chr(97 + i // 26) * 4} 1", "en") for i in range(200)]
+    once, often = (fit_languages(spark.createDataFrame(texts + texts[:1] * n, "text string, lang string"), per_language=100)
+                   for n in (0, 5000))
+    assert once[0] == often[0] and (once[1] == often[1]).all() and len(set(once[1][:, 0])) > 1
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     languages, weights = fit_languages(empty)
