@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.llm.frames import framed, stored
-from salesframe.llm.words import words_of
+from salesframe.llm.words import in_parts, words_of
 from salesframe.sources.tables import read_table
 
 LONGEST = 5
@@ -29,7 +29,8 @@ CUTS = b".,;:!?\n\x0b\x0c\r"
 SHARD_BYTES = 32 << 20
 # Bits per reported phrase in the table that the second pass tests phrases
 # with, and its largest size. A fuller table lets more phrases be counted than needed.
-BITS_EACH, MOST_BITS = 16, 1 << 27
+BITS_EACH, MOST_BITS = 32, 1 << 27
+SENT_ROWS = 1 << 14  # phrases handed over at a time
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -40,91 +41,97 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _hashes(strings: pa.Array) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(s) for s in strings.cast(pa.large_binary()).to_pylist()), np.uint64, len(strings))
+    parts = (strings[i:i + SENT_ROWS].cast(pa.large_binary()).to_pylist() for i in range(0, len(strings), SENT_ROWS))
+    return np.fromiter((xxhash.xxh64_intdigest(s) for part in parts for s in part), np.uint64, len(strings))
 
 
-def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Languages and texts of as many batches as hold ``size`` bytes."""
+def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str, pa.Array]]:
+    """Each language's texts, of as many batches at a time as hold ``size`` bytes."""
     held, length = [], 0
+
+    def shard() -> Iterator[tuple[str, pa.Array]]:
+        langs, texts = (pa.chunked_array(x) for x in zip(*[b.columns for b in held]))
+        for lang in langs.unique():
+            yield lang.as_py(), pa.concat_arrays(texts.filter(pc.equal(langs, lang)).chunks)
+
     for batch in batches:
         held.append(batch)
         length += pc.sum(pc.binary_length(batch.column(1))).as_py() or 0
         if length >= size:
-            yield tuple(pa.concat_arrays(x) for x in zip(*[b.columns for b in held]))
+            yield from shard()
             held, length = [], 0
     if held:
-        yield tuple(pa.concat_arrays(x) for x in zip(*[b.columns for b in held]))
+        yield from shard()
+
 
+def _spelled(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of ``texts``, and a number that words of one piece share."""
+    spelled, piece, pieces = [], [], 0
+    for part in in_parts(texts):
+        words = words_of(part, b" \t", CUTS)
+        spelled.append(words.strings().dictionary_encode())
+        piece.append((words.piece + pieces).astype(np.int32))
+        pieces += int(words.piece[-1]) + 1 if len(words.piece) else 0
+    return pa.chunked_array(spelled).unify_dictionaries().combine_chunks(), np.concatenate(piece)
 
-def shard_phrases(langs: pa.Array, texts: pa.Array, chosen: Callable) -> Iterator[tuple[pa.Array, Callable, np.ndarray, np.ndarray]]:
-    """The chosen phrases of each length: languages, a function that makes their texts, counts, hashes.
 
-    ``chosen(langs, counts, hashes)`` says which of some different phrases to
-    keep. Longer phrases are looked for only where both parts that are one word
-    shorter were kept.
+def shard_phrases(lang: str, texts: pa.Array, chosen: Callable) -> Iterator[tuple[Callable, np.ndarray, np.ndarray]]:
+    """The chosen phrases of each length: a function that spells them, counts, hashes.
+
+    ``chosen(counts, hashes)`` says which of some different phrases to keep.
+    Longer phrases are looked for only where both parts that are one word
+    shorter were kept. First of all comes the empty phrase, which counts every word.
     """
-    words = words_of(texts, b" \t", CUTS)
-    spelled, encoded = words.strings().dictionary_encode(), langs.dictionary_encode()
+    spelled, piece = _spelled(texts)
     vocabulary = pc.utf8_rtrim(spelled.dictionary, " ")
-    word = spelled.indices.to_numpy().astype(np.int64)
-    lang = np.repeat(encoded.indices.to_numpy(), words.per_text)
-    word_hash = _hashes(vocabulary)
-    at, keys = pd.factorize(lang * max(len(vocabulary), 1) + word)
-    of_lang, ends = keys // max(len(vocabulary), 1), (keys % max(len(vocabulary), 1))[:, None]
-    hashes = _mixed(word_hash[ends[:, 0]] + _mixed(_hashes(encoded.dictionary))[of_lang])
-    places = np.arange(len(word))
+    start, word_hash = _mixed(_hashes(pa.array([lang]))), _hashes(vocabulary)
+    yield lambda: pa.array([""], vocabulary.type), np.array([len(piece)]), start
+    at, ends, hashes = spelled.indices.to_numpy(), np.arange(len(vocabulary), dtype=np.int32)[:, None], _mixed(start + word_hash)
+    places = np.arange(len(piece), dtype=np.int32)
     for length in range(1, LONGEST + 1):
         counts = np.bincount(at, minlength=len(ends))
-        names = encoded.dictionary.take(pa.array(of_lang))
-        kept = np.flatnonzero(chosen(names, counts, hashes))
-        of_lang, ends, hashes = of_lang[kept], ends[kept], hashes[kept]
+        kept = np.flatnonzero(chosen(counts, hashes))
+        ends, hashes = ends[kept], hashes[kept]
 
         def spell(ends: np.ndarray = ends) -> pa.Array:
             return pc.binary_join_element_wise(*[vocabulary.take(pa.array(column)) for column in ends.T], pa.scalar(" ", vocabulary.type))
 
-        yield names.take(pa.array(kept)), spell, counts[kept], hashes
-        number = np.full(len(counts), -1)
+        yield spell, counts[kept], hashes
+        number = np.full(len(counts), -1, np.int32)
         number[kept] = np.arange(len(kept))
-        phrase = np.full(len(word) + 1, -1)  # the phrase that begins at each word
+        phrase = np.full(len(piece) + 1, -1, np.int32)  # the phrase that begins at each word
         phrase[places] = number[at]
-        places = np.flatnonzero((phrase[:-1] >= 0) & (phrase[1:] >= 0))
-        places = places[places + length < len(word)]
-        places = places[words.piece[places] == words.piece[places + length]]
-        at, keys = pd.factorize(phrase[places] * max(len(kept), 1) + phrase[places + 1])
+        places = np.flatnonzero((phrase[:-1] >= 0) & (phrase[1:] >= 0)).astype(np.int32)
+        places = places[places + length < len(piece)]
+        places = places[piece[places] == piece[places + length]]
+        at, keys = pd.factorize(phrase[places] * np.int64(max(len(kept), 1)) + phrase[places + 1])
         left, right = keys // max(len(kept), 1), keys % max(len(kept), 1)
-        of_lang, ends = of_lang[left], np.column_stack([ends[left], ends[right, -1]])
+        ends = np.column_stack([ends[left], ends[right, -1]])
         hashes = _mixed(hashes[left] + word_hash[ends[:, -1]])
 
 
 def _reported(totals: dict[str, int], support: int, shard_bytes: int):
     """Hashes of the phrases that reach a shard's share of the support."""
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, texts in _shards(batches, shard_bytes):
-            sizes = pa.table({"lang": langs, "size": pc.binary_length(texts)}).group_by("lang").aggregate([("size", "sum")]).to_pydict()
-            share = {lang: support * (size or 0) / totals[lang] for lang, size in zip(sizes["lang"], sizes["size_sum"]) if totals[lang]}
-
-            def reached(names: pa.Array, counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-                encoded = names.dictionary_encode()
-                return counts >= np.array([share[x] for x in encoded.dictionary.to_pylist()])[encoded.indices.to_numpy()] * (1 - 1e-9)
-
-            for *_, hashes in shard_phrases(langs, texts, reached):
+    def reported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in _shards(batches, shard_bytes):
+            share = support * (pc.sum(pc.binary_length(texts)).as_py() or 0) / max(totals[lang], 1) * (1 - 1e-9)
+            for *_, hashes in shard_phrases(lang, texts, lambda counts, hashes: counts >= share):
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
-    return found
+    return reported
 
 
 def _counted(bits: np.ndarray, shard_bytes: int):
-    """Counts of the phrases in the bit table; an empty phrase counts all words."""
-    def listed(names: pa.Array, counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Counts of the phrases in the bit table, and of all words."""
+    def listed(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         slot = hashes & np.uint64(8 * len(bits) - 1)
         return bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, texts in _shards(batches, shard_bytes):
-            words = pa.table({"lang": langs, "n": words_of(texts, b" \t", CUTS).per_text}).group_by("lang").aggregate([("n", "sum")])
-            yield from (pa.RecordBatch.from_arrays([x["lang"], pa.array([""] * len(x)), x["n_sum"]], ["lang", "phrase", "a"]) for x in words.to_batches())
-            for names, spell, counts, _ in shard_phrases(langs, texts, listed):
-                yield pa.RecordBatch.from_arrays([names, spell().cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "a"])
-    return found
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in _shards(batches, shard_bytes):
+            for spell, counts, _ in shard_phrases(lang, texts, listed):
+                found = pa.table([pa.repeat(pa.scalar(lang), len(counts)), spell().cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "a"])
+                yield from found.to_batches(max_chunksize=SENT_ROWS)
+    return counted
 
 
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", support: int = SUPPORT, shard_bytes: int = SHARD_BYTES) -> DataFrame:
