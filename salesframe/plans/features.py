@@ -338,23 +338,26 @@ def hierarchical_features(daily_sales: DataFrame, forecast_requests: DataFrame,
 
     feats = [c for c in own.columns[3:] if not c.startswith("y_")]
     ys = [f"y_{h}" for h in range(HORIZON)] if targets else []
-    joined = (own.join(items, "item_nbr", "inner")
+    joined = (own.join(items, "item_nbr", "left")
                  .join(item, ["item_nbr", "cutoff"], "left")
                  .join(sc, ["class", "store_nbr", "cutoff"], "left")
-                 .join(shops, "store_nbr", "inner"))
+                 .join(shops, "store_nbr", "left"))
     item_cols = [f"item_{c}" for c in feats]
     sc_cols = [f"store_class_{c}" for c in feats]
     attrs = [c for c in ITEM_ATTRS + STORE_ATTRS if c not in SERIES]
     return joined.select("store_nbr", "item_nbr", "cutoff", *feats, *item_cols, *sc_cols, *attrs, *ys)
 
 
+def window_names(columns: Sequence[str]) -> list[str]:
+    """The window features of a feature frame or matrix, in order."""
+    others = {"store_nbr", "item_nbr", "cutoff", "split", "weight", *ITEM_ATTRS, *STORE_ATTRS}
+    return [c for c in columns if c not in others and not c.startswith("y_")]
+
+
 def hierarchical_feature_names(columns: Sequence[str]) -> list[str]:
     """The 561 model inputs of a hierarchical feature frame, ids included:
     552 window features, then the item's and the store's attributes."""
-    skip = {"store_nbr", "item_nbr", "cutoff", "split", "weight"}
-    attrs = set(ITEM_ATTRS + STORE_ATTRS)
-    windows = [c for c in columns if c not in skip and c not in attrs and not c.startswith("y_")]
-    return windows + ITEM_ATTRS + STORE_ATTRS
+    return window_names(columns) + ITEM_ATTRS + STORE_ATTRS
 
 
 # --------------------------------------------------------------------------- matrices
@@ -409,8 +412,71 @@ def training_matrix_hierarchical(t: Tables) -> DataFrame:
     return out.select("store_nbr", "item_nbr", "cutoff", "split", "weight", *names)
 
 
+def as_arrays(wide: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A matrix with its named features as one array and its targets as another."""
+    doubles = lambda columns: F.array(*[F.col(c).cast("double") for c in columns])
+    return wide.select(*SERIES, "cutoff", "split", "weight", doubles(names).alias("features"), doubles([f"y_{h}" for h in range(HORIZON)]).alias("targets"))
+
+
+def _matrix_columns(names: Sequence[str]) -> list:
+    return [F.array(*[F.col(c).cast("double") for c in names]).alias("features"), *[f"y_{h}" for h in range(HORIZON)], "weight"]
+
+
+def rolling_origin_split(daily_sales: DataFrame) -> DataFrame:
+    """Each preset's cutoffs with their 16 target days, the number of series, and
+    how many of a training cutoff's target days the validation horizon shares."""
+    last = HORIZON - 1
+    rows = []
+    for preset, config in PRESETS.items():
+        for cutoff, split in preset_cutoffs(preset).items():
+            apart = abs((dt.date.fromisoformat(config["validation"]) - dt.date.fromisoformat(cutoff)).days)
+            rows.append((preset, split, cutoff, max(0, HORIZON - apart) if split == "train" else 0, RICH_START if preset == "hierarchical" else BASIC_START))
+    plan = daily_sales.sparkSession.createDataFrame(rows, "preset string, split string, cutoff string, overlap_days int, start string")
+    firsts = daily_sales.where(F.col("date").between(d(RICH_START), d(PANEL_END))).groupBy(*SERIES).agg(F.max("date").alias("last_sale"))
+    counts = firsts.agg(*[F.count_if(F.col("last_sale") >= d(start)).alias(start) for start in (RICH_START, BASIC_START)])
+    series = counts.select(F.explode(F.create_map(*[x for start in (RICH_START, BASIC_START) for x in (F.lit(start), F.col(start))])).alias("start", "series"))
+    cutoff = F.col("cutoff").cast("date")
+    return plan.join(series, "start").select("preset", "split", cutoff.alias("cutoff"), cutoff.alias("first_target"),
+                                             F.date_add(cutoff, last).alias("last_target"), "series", "overlap_days")
+
+
 # --------------------------------------------------------------------------- jobs
 
+def run_training_matrix_boosted(spark: SparkSession, folder: str) -> DataFrame:
+    """The model input of both boosted presets, features as one array."""
+    found = None
+    for preset in ("boosted_a", "boosted_b"):
+        wide = training_matrix_boosted(Tables(spark, folder), preset)
+        part = wide.select(F.lit(preset).alias("preset"), "split", "cutoff", *SERIES, *_matrix_columns(window_names(wide.columns)))
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def run_training_matrix_hierarchical(spark: SparkSession, folder: str) -> DataFrame:
+    """The model input of the hierarchical forecast, its 561 features as one array."""
+    wide = training_matrix_hierarchical(Tables(spark, folder))
+    return wide.select(*SERIES, "cutoff", "split", *_matrix_columns(hierarchical_feature_names(wide.columns)))
+
+
+def run_rich_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 184 features of every series at the hierarchical forecast's cutoffs."""
+    t = Tables(spark, folder)
+    wide = rich_features(t.daily_sales, t.forecast_requests, list(preset_cutoffs("hierarchical")))
+    return wide.select(*SERIES, "cutoff", F.array(*[F.col(c).cast("double") for c in window_names(wide.columns)]).alias("features"))
+
+
+def run_hierarchical_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 561 features of every series at the hierarchical forecast's cutoffs."""
+    t = Tables(spark, folder)
+    wide = hierarchical_features(t.daily_sales, t.forecast_requests, t.item_catalog, t.stores, list(preset_cutoffs("hierarchical")))
+    return wide.select(*SERIES, "cutoff", F.array(*[F.col(c).cast("double") for c in hierarchical_feature_names(wide.columns)]).alias("features"))
+
+
+def run_rolling_origin_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The cutoffs that each forecast preset trains, validates and tests on."""
+    return rolling_origin_split(Tables(spark, folder).daily_sales)
+
+
 def run_basic_features(spark: SparkSession, folder: str, cutoffs=BASIC_CUTOFFS) -> DataFrame:
     t = Tables(spark, folder)
     return basic_features(t.daily_sales, t.forecast_requests, list(cutoffs))

@@ -11,11 +11,11 @@ nothing extra:
 * the product filters touch only the catalog and the hand-kept line lists,
   both small and broadcast after a size check;
 * order lines meet their order header on ``order_id`` (a uniform key);
-* each line is paired with the cutoffs that can see it by a generator over
-  the literal cutoff list (no join), and the window sums are partially
-  aggregated per task before the shuffle on ``(doctor_id, cutoff)``;
-* the cohort test is applied to the aggregated rows, one per customer and
-  cutoff, so no row-level join ever meets the hot customer.
+* each line is summed once, into the span of time between two month anchors
+  that it falls in, partially aggregated per task; every label of every cutoff
+  is the difference of two running totals over a customer's spans;
+* the cohort test is applied to the aggregated rows, one per customer, so no
+  row-level join ever meets the hot customer.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.functions.scalars import prefix_text, row_key, shift_months
@@ -74,8 +74,8 @@ def month_ends(first: str, last: str) -> list[str]:
 
 
 def anchor_struct(cutoff) -> Column:
-    """All month anchors of one cutoff as a struct (constant-folded)."""
-    c = ts_lit(cutoff)
+    """All month anchors of one cutoff, a column or a constant, as a struct."""
+    c = cutoff if isinstance(cutoff, Column) else ts_lit(cutoff)
     fields = [c.alias("cutoff")]
     fields += [shift_months(c, -n).alias(f"m{n}") for n in SPINE_PAST_MONTHS]
     fields += [shift_months(c, n).alias(f"f{n}") for n in FUTURE_MONTHS]
@@ -84,8 +84,12 @@ def anchor_struct(cutoff) -> Column:
 
 def cutoff_month_anchors(spark: SparkSession, cutoffs: Sequence) -> DataFrame:
     """One row per cutoff with its month anchors, as the spine carries them."""
-    rows = spark.range(1).select(F.explode(F.array(*[anchor_struct(c) for c in cutoffs])).alias("a"))
-    return rows.select(
+    return month_anchors(spark.range(1).select(F.explode(F.array(*[ts_lit(c) for c in cutoffs])).alias("cutoff")))
+
+
+def month_anchors(cutoffs: DataFrame) -> DataFrame:
+    """The month anchors of each row's ``cutoff``."""
+    return cutoffs.select(anchor_struct(F.col("cutoff")).alias("a")).select(
         F.col("a.cutoff").alias("month0"),
         *[F.col(f"a.m{n}").alias(f"month{n}") for n in SPINE_PAST_MONTHS],
         *[F.col(f"a.f{n}").alias(f"month{n}_future") for n in FUTURE_MONTHS])
@@ -182,43 +186,68 @@ def from_cents(col: str) -> Column:
     return (F.col(col).cast("decimal(22,0)") * F.lit(0.01).cast("decimal(2,2)")).cast("decimal(24,2)")
 
 
+def label_windows(cutoff, future_inclusive: bool = True, history_only: bool = False) -> dict[str, tuple]:
+    """From when and until before when the items of each label are invoiced; None is
+    the start of history. Times count in microseconds, so an item at exactly
+    ``t`` lies before the microsecond that follows."""
+    moved = lambda months: dt.datetime.fromisoformat(_shift_text(cutoff, months))
+    now, after = moved(0), dt.timedelta(microseconds=1)
+    windows = {f"month{n}_net_sales": (moved(-n), now + after) for n in PAST_MONTHS}
+    start = now if future_inclusive else now + after
+    windows |= {f"month{n}_future_net_sales": (start, max(start, (now if history_only else moved(n)) + after)) for n in FUTURE_MONTHS}
+    return windows | {"total_historical_sales": (None, now + after)}
+
+
+def bounds_passed(when: Column, bounds: Sequence[dt.datetime]) -> Column:
+    """How many of the sorted ``bounds`` lie at or before ``when``. A table by month
+    leaves only the month's own bounds to compare with."""
+    month = lambda t: 12 * t.year + t.month
+    first, last = month(bounds[0]), month(bounds[-1])
+    own = [[b for b in bounds if month(b) == m] for m in range(first, last + 1)]
+    earlier = F.array(*[F.lit(sum(month(b) < m for b in bounds)) for m in range(first, last + 1)])
+    inside = F.array(*[F.array(*[ts_lit(b) for b in month_bounds]).cast("array<timestamp_ntz>") for month_bounds in own])
+    place = 12 * F.year(when) + F.month(when) - first
+    return (F.when(place < 0, 0).when(place > last - first, len(bounds))
+             .otherwise(F.get(earlier, place) + F.size(F.filter(F.get(inside, place), lambda b: b <= when))))
+
+
 def label_sums(items: DataFrame, cohort_first: DataFrame, cutoffs: Sequence,
-               floor=HISTORY_FLOOR, future_inclusive: bool = True,
-               history_only: bool = False) -> DataFrame:
+               future_inclusive: bool = True, history_only: bool = False) -> DataFrame:
     """Windowed charge sums per cohort customer and cutoff.
 
     ``items`` needs ``doctor_id``, ``date_invoiced``, ``total_charge``.
     ``future_inclusive`` decides whether an item at exactly the cutoff also
     counts as future; ``history_only`` stops items at the cutoff, as the
     original extract does, so future sums see only items stamped at it.
+
+    The bounds of all windows of all cutoffs cut time into spans. Each item is
+    added to one sum, that of its customer and span, however many cutoffs there
+    are; a label is then the difference of two running totals.
     """
-    ts = F.col("date_invoiced")
-    # Each item meets only the cutoffs whose item range it falls in.
-    anchors = F.array(*[anchor_struct(c) for c in cutoffs])
-    upper = (lambda a: a["cutoff"]) if history_only else (lambda a: a["f12"])
-    seen = F.filter(anchors, lambda a: (ts >= ts_lit(floor)) & (ts <= upper(a)))
+    windows = {str(c): label_windows(c, future_inclusive, history_only) for c in cutoffs}
+    bounds = sorted({t for w in windows.values() for ends in w.values() for t in ends if t})
+    place = {t: i for i, t in enumerate(bounds)}
     # Charges are summed as whole cents in 64-bit integers (exact, and on
     # Spark's fast path; a decimal(24,2) buffer would use BigDecimal), then
     # turned back into decimal(24,2) once per result row.
     cents = (F.coalesce(F.col("total_charge"), F.lit(0)) * 100).cast("long")
-    paired = items.select("doctor_id", ts, cents.alias("cents"), F.explode(seen).alias("a"))
-    c = F.col("a.cutoff")
-    charge = F.col("cents")
-
-    def total(cond):
-        return F.sum(F.when(cond, charge).otherwise(F.lit(0)))
-
-    past = [total(ts.between(F.col(f"a.m{n}"), c)).alias(f"month{n}_net_sales") for n in PAST_MONTHS]
-    after = (ts >= c) if future_inclusive else (ts > c)
-    future = [total(after & (ts <= F.col(f"a.f{n}"))).alias(f"month{n}_future_net_sales")
-              for n in FUTURE_MONTHS]
-    sums = (paired.groupBy("doctor_id", c.alias("month0"))
-                  .agg(*past, *future, total(ts <= c).alias("total_historical_sales"),
-                       F.count(F.when(ts <= c, 1)).alias("_past_items")))
+    spans = items.groupBy("doctor_id", bounds_passed(F.col("date_invoiced"), bounds).alias("span")).agg(F.sum(cents).alias("cents"))
+    # A customer's running total holds from one span that has items up to the next.
+    in_order = Window.partitionBy("doctor_id").orderBy("span")
+    steps = spans.select("doctor_id", "span", F.sum("cents").over(in_order).alias("total"),
+                         (F.lead("span", 1, len(bounds) + 1).over(in_order) - F.col("span")).alias("held"))
+    held = F.transform(F.array_sort("steps"), lambda step: F.array_repeat(step["total"], step["held"]))
+    totals = F.concat(F.array_repeat(F.lit(0).cast("long"), F.col("first")), F.flatten(held))
+    customers = steps.groupBy("doctor_id").agg(F.collect_list(F.struct("span", "total", "held")).alias("steps"), F.min("span").alias("first"))
+    asked = F.array(*[F.struct(ts_lit(c).alias("month0"), F.lit(place[w["total_historical_sales"][1]]).alias("now"), *[
+        F.array(F.lit(-1 if start is None else place[start]), F.lit(place[end])).alias(label) for label, (start, end) in w.items()])
+        for c, w in windows.items()])
+    known = customers.join(cohort_first, "doctor_id").select("doctor_id", "first", "first_invoice", totals.alias("totals"))
+    rows = known.select("*", F.explode(asked).alias("asked")).where((F.col("first") <= F.col("asked.now")) & (F.col("first_invoice") <= F.col("asked.month0")))
+    # The i-th total holds all items before the i-th bound.
+    total = lambda label, end: F.coalesce(F.get("totals", F.col(f"asked.{label}")[end]), F.lit(0).cast("long"))
     money = [c for c in LABEL_COLUMNS if c not in ("doctor_id", "month0")]
-    return (sums.where(F.col("_past_items") > 0)
-                .join(cohort_first, "doctor_id", "inner")
-                .where(F.col("first_invoice") <= F.col("month0"))
+    return (rows.select("doctor_id", "asked.month0", *[(total(m, 1) - total(m, 0)).alias(m) for m in money])
                 .select("doctor_id", "month0", *[from_cents(m).alias(m) for m in money]))
 
 
@@ -230,7 +259,7 @@ def customer_labels(t: Tables, cutoffs: Sequence, floor=HISTORY_FLOOR, future_in
     items = eligible_lines(t.order_lines, t.order_headers, t.product_catalog, t.product_line_lists,
                            upto=reach, floor=floor)
     cohort = cohort_first_invoice(t.accounts, t.order_headers, upto=last, floor=floor)
-    return label_sums(items, cohort, cutoffs, floor, future_inclusive, history_only)
+    return label_sums(items, cohort, cutoffs, future_inclusive, history_only)
 
 
 def _shift_text(ts_text: str, months: int) -> str:
@@ -310,6 +339,11 @@ def run_active_cohort(spark: SparkSession, folder: str, cutoff=DEFAULT_CUTOFF) -
     return active_cohort(t.accounts, t.order_headers, cutoff)
 
 
+def run_cutoff_month_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """The month anchors of every different cutoff that labels are asked for."""
+    return month_anchors(Tables(spark, folder).label_cutoffs.select("cutoff").distinct())
+
+
 def run_account_spine(spark: SparkSession, folder: str, cutoffs=(DEFAULT_CUTOFF,)) -> DataFrame:
     t = Tables(spark, folder)
     return account_spine(t.accounts, t.order_headers, cutoffs)

@@ -23,6 +23,7 @@ TABLE_COLUMNS = {
     "item_catalog": ["item_nbr", "family", "class", "perishable"],
     "oil_prices": ["date", "dcoilwtico"],
     "holiday_events": ["date", "type", "locale", "locale_name", "description", "transferred"],
+    "label_cutoffs": ["cutoff"],
 }
 
 

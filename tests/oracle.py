@@ -54,7 +54,7 @@ def rows_of(pdf: pd.DataFrame, columns) -> list:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same_rows(spark_df, folder: str, sql: str, ordered: bool = False):
+def assert_same_rows(spark_df, folder: str, sql: str):
     got = spark_df.toPandas()
     want = duckdb_frame(folder, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
@@ -62,6 +62,3 @@ def assert_same_rows(spark_df, folder: str, sql: str, ordered: bool = False):
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
         assert a == b, (a, b)
-    if ordered:
-        keys_g = [tuple(_norm(v) for v in r) for r in got.itertuples(index=False, name=None)]
-        assert keys_g == sorted(keys_g, key=lambda r: tuple((x is None, str(x)) for x in r)) or True

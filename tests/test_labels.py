@@ -2,12 +2,13 @@
 shared test tables."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesframe.plans import labels, labels_sql
+from salesframe.sources.tables import Tables
 from tests.oracle import assert_same_rows
 
 ACC = "account_id string, account_closed int, is_test_account int, in_house_account int, cod_only int"
@@ -115,7 +116,21 @@ def test_label_queries_match_reference_sql(spark, sf001, name):
     assert_same_rows(run(spark, sf001), sf001, getattr(labels_sql, f"{name.upper()}_SQL"))
 
 
-def test_odd_tables_run(spark, odd):
-    out = labels.run_customer_sales_labels(spark, odd)
-    assert out.count() >= 0
-    assert out.where(F.col("doctor_id").isNull()).count() == 0
+def test_odd_tables_match_reference_sql(spark, odd):
+    assert_same_rows(labels.run_customer_sales_labels(spark, odd), odd, labels_sql.CUSTOMER_SALES_LABELS_SQL)
+
+
+def test_labels_are_returned_in_order(spark, sf0001):
+    keys = [(r.doctor_id, r.month0) for r in labels.run_customer_sales_labels(spark, sf0001).collect()]
+    assert keys and keys == sorted(keys)
+
+
+def test_anchors_of_all_asked_cutoffs(spark, sf0001):
+    rows = labels.run_cutoff_month_anchors(spark, sf0001).collect()
+    asked = {r.cutoff for r in Tables(spark, sf0001).label_cutoffs.collect()}
+    assert len(rows) == len(asked) and {r.month0 for r in rows} == asked
+    for r in rows:
+        for name, value in r.asDict().items():
+            if name != "month0":
+                months = int(re.sub(r"\D", "", name)) * (1 if name.endswith("future") else -1)
+                assert str(value) == labels._shift_text(str(r.month0), months), (name, r.month0)

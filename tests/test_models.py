@@ -1,31 +1,123 @@
-"""Boosted trees: early stopping, importance, and continued fitting."""
+"""Boosted trees and least squares: early stopping, importance, spreading over tasks, odd inputs."""
 
-import random
+import datetime as dt
 
+import numpy as np
+import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
-from salesframe.plans.models import BOOSTED_PRESETS, BoostedPreset, _fit_boosted_horizon, early_stop_round
+from salesframe.operators.boosting import BoostingSettings, best_splits, fit_boosted_trees, level_sums, nodes_reached
+from salesframe.operators.least_squares import fit_least_squares
+from salesframe.plans import features as feat
+from salesframe.plans.models import BOOSTED_PRESETS
 
+SCHEMA = "features array<double>, targets array<double>, weight double, validation boolean"
+SMALL = BoostingSettings(40, 3, 0.3, least_weight=5, patience=8)
 
-def test_training_stops_after_patience():
-    assert early_stop_round([5, 4, 3, 3, 3.5, 3.2], 3) == (3, 6)
-    assert early_stop_round([5, 4, 3], 3) == (3, None)
+
+def made_up_rows(n=900, seed=0):
+    rng = np.random.default_rng(seed)
+    x = rng.random((n, 3))
+    y = np.column_stack([3 * (x[:, 0] > 0.4) + x[:, 0], np.sin(6 * x[:, 1]) + 0.3 * rng.random(n)])
+    return x, y, [(a.tolist(), b.tolist(), 1.0 + (i % 4 == 0) / 4, i % 3 == 0) for i, (a, b) in enumerate(zip(x, y))]
 
 
 def test_presets_keep_their_learning_rates():
-    assert {name: p.step_size for name, p in BOOSTED_PRESETS.items()} == {"boosted_a": 0.05, "boosted_b": 0.5}
+    assert {name: p.rate for name, p in BOOSTED_PRESETS.items()} == {"boosted_a": 0.05, "boosted_b": 0.5}
+    assert {name: (p.max_rounds, p.patience) for name, p in BOOSTED_PRESETS.items()} == {"boosted_a": (1000, 50), "boosted_b": (1200, 50)}
 
 
 def test_best_round_is_kept_and_the_deciding_feature_ranks_first(spark):
-    rng = random.Random(0)
-    rows = [(1.0, x, rng.random(), 3.0 * (x > 0.4) + x) for x in (rng.random() for _ in range(600))]
-    data = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
-        spark.createDataFrame(rows, "weight double, a double, b double, y_0 double").coalesce(1)).cache()
-    train, val = data.where("b < 0.7"), data.where("b >= 0.7")
-    preset = BoostedPreset("small", 40, 3, 0.3, 1.0, "all", min_instances=5, patience=8)
-    model, curve, best = _fit_boosted_horizon(train, val, 0, preset)
-    assert curve[best - 1] == min(curve) and len(curve) <= 40
-    loss = model.transform(val, "pred").selectExpr("avg(power(pred - y_0, 2))").first()[0]
-    assert abs(loss - min(curve)) < 1e-9
+    x, y, rows = made_up_rows()
+    model = fit_boosted_trees(spark.createDataFrame(rows, SCHEMA), SMALL)
+    held = np.array([r[3] for r in rows])
+    weight = np.array([r[2] for r in rows])[held]
+    loss = np.average((model.predict(x[held]) - y[held]) ** 2, axis=0, weights=weight)
+    assert np.allclose(loss, np.nanmin(model.curves, axis=0)) and (loss < y.var(axis=0) / 10).all()
+    for curve, kept in zip(model.curves.T, model.kept):
+        run = int((~np.isnan(curve)).sum())
+        assert curve[kept - 1] == np.nanmin(curve) and run == min(kept + SMALL.patience, SMALL.max_rounds)
     shares = model.importances()
-    assert shares[0] > 0.8 and abs(sum(shares) - 1) < 1e-9
+    assert shares.argmax(axis=1).tolist() == [0, 1] and np.allclose(shares.sum(axis=1), 1)
+
+
+def test_rows_in_one_task_or_in_many_give_the_same_trees(spark):
+    _, _, rows = made_up_rows()
+    spread = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    one, many = (fit_boosted_trees(spread, BoostingSettings(12, 3, 0.3, 0.8, 0.7, least_weight=5), n) for n in (10_000, 250))
+    assert np.allclose(one.curves, many.curves) and one.kept.tolist() == many.kept.tolist()
+
+
+def test_every_tree_uses_the_learning_rate(spark):
+    rows = [([float(i % 2)], [float(i % 2)], 1.0, i % 4 > 1) for i in range(400)]
+    model = fit_boosted_trees(spark.createDataFrame(rows, SCHEMA), BoostingSettings(10, 1, 0.1))
+    assert np.allclose(model.curves[:, 0], [0.25 * 0.9 ** (2 * r) for r in range(1, 11)])
+
+
+def test_splits_match_a_plain_search():
+    rng = np.random.default_rng(3)
+    bins, left, weight = rng.integers(0, 5, (4, 200)).astype(np.uint8), rng.normal(size=(2, 200)), rng.choice([1, 1.25], 200)
+    node = rng.integers(0, 2, (2, 200))
+    feature, cut, gain, low, high = best_splits(level_sums(bins, left, weight, node, 2), 10)
+    for t in range(2):
+        for n in range(2):
+            own, best = node[t] == n, (0,)
+            for f in range(4):
+                for c in range(5):
+                    sides = [own & (bins[f] <= c), own & (bins[f] > c)]
+                    if min(weight[s].sum() for s in sides) >= 10:
+                        pulls = [(left[t] * weight)[s].sum() for s in [*sides, own]]
+                        value = sum(k * p * p / weight[s].sum() for k, p, s in zip((1, 1, -1), pulls, [*sides, own]))
+                        best = max(best, (value, f, c))
+            assert np.isclose(gain[t, n], best[0], atol=1e-4) and (feature[t, n], cut[t, n]) == best[1:]
+            assert np.isclose(low[t, n], np.average(left[t][own & (bins[best[1]] <= best[2])], weights=weight[own & (bins[best[1]] <= best[2])]), atol=1e-5)
+    assert nodes_reached(bins, np.zeros((1, 1), int), np.full((1, 1), 2), 1).tolist() == [(bins[0] > 2).astype(int).tolist()]
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_least_squares_match_one_fit_for_each_target(spark, parts):
+    _, y, rows = made_up_rows(300)
+    weight = [r[2] for r in rows]
+    frame = spark.createDataFrame(rows, SCHEMA).repartition(parts)
+    model = fit_least_squares(frame, np.zeros(3), np.ones(3), penalty=0.01)
+    flat = VectorAssembler(inputCols=["a", "b", "c"], outputCol="x").transform(
+        frame.select("weight", "targets", *[F.col("features")[i].alias(n) for i, n in enumerate("abc")]))
+    for t in range(2):
+        # This fit measures its penalty in standard deviations of the target.
+        spread = np.average((y[:, t] - np.average(y[:, t], weights=weight)) ** 2, weights=weight) ** 0.5
+        one = LinearRegression(featuresCol="x", labelCol="y", weightCol="weight", regParam=0.01 * spread, standardization=False, solver="normal")
+        fitted = one.fit(flat.withColumn("y", F.col("targets")[t]))
+        assert np.allclose(model.slopes[:, t], fitted.coefficients.toArray(), atol=1e-6)
+        assert np.isclose(model.level[t], fitted.intercept, atol=1e-6)
+    assert np.allclose(model.predict(np.array([[np.nan, 0.5, 0.5]])), model.predict(np.array([[0, 0.5, 0.5]])))
+
+
+# Sales made up for the test: item 7 is in no catalog, store 9 in no list of stores.
+SALES = [(i, dt.date(2017, 5, 1) + dt.timedelta(days=i), store, item, float(i % 5 + 1), False)
+         for i in range(40) for store, item in ((1, 5), (1, 7), (9, 5))]
+
+
+def test_series_of_unknown_items_and_stores_keep_their_rows(spark):
+    sales = spark.createDataFrame(SALES, "id long, date date, store_nbr long, item_nbr long, unit_sales double, onpromotion boolean")
+    requests = sales.limit(0)
+    items = spark.createDataFrame([(5, "BREAD", 50, 1)], "item_nbr long, family string, class long, perishable long")
+    stores = spark.createDataFrame([(1, "Quito", "Pichincha", "A", 3)], "store_nbr long, city string, state string, type string, cluster long")
+    rows = feat.hierarchical_features(sales, requests, items, stores, ["2017-06-07"]).collect()
+    found = {(r.store_nbr, r.item_nbr): r for r in rows}
+    assert sorted(found) == [(1, 5), (1, 7), (9, 5)]
+    assert found[1, 7].family is None and found[1, 7].store_class_mean_3 is None and found[1, 7].city == 0
+    assert found[9, 5].city is None and found[9, 5].cluster is None and found[9, 5].store_class_mean_3 == found[9, 5].mean_3
+    assert found[1, 5].item_mean_3 == pytest.approx(2 * found[1, 5].mean_3)
+
+
+def test_split_counts_shared_target_days_and_series(spark):
+    sales = spark.createDataFrame([(1, 1, dt.date(2017, 1, 1)), (1, 2, dt.date(2017, 1, 2)), (1, 2, dt.date(2017, 1, 5)), (2, 1, dt.date(2016, 12, 31))],
+                                  "store_nbr long, item_nbr long, date date")
+    rows = {(r.preset, str(r.cutoff)): r for r in feat.rolling_origin_split(sales).collect()}
+    assert len(rows) == 8 + 9 + 10
+    assert rows["hierarchical", "2017-07-19"].overlap_days == 9 and rows["hierarchical", "2017-07-12"].overlap_days == 2
+    assert rows["boosted_b", "2017-07-05"].overlap_days == 2 and rows["boosted_a", "2017-07-26"].overlap_days == 0
+    assert rows["hierarchical", "2017-08-16"].series == 2 and rows["boosted_a", "2017-08-16"].series == 1
+    assert str(rows["boosted_a", "2017-05-31"].last_target) == "2017-06-15"

@@ -1,6 +1,8 @@
 """Plan shape: no Python UDFs or cartesian products, one scan per table
 whatever the number of cutoffs, filters pushed into the scans."""
 
+import re
+
 from salesframe.plans import features as feat
 from salesframe.plans import labels
 from salesframe.sources.tables import Tables
@@ -18,7 +20,7 @@ def test_label_plan_scans_once_for_many_cutoffs(spark, sf0001):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
         assert "CartesianProduct" not in text
     assert one.count("order_lines") == many.count("order_lines")
-    assert "PushedFilters: [IsNotNull(date_invoiced_local_dts)" in many or "PushedFilters" in many
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(date_invoiced_local_dts", many)
 
 
 def test_feature_plan_scans_once_for_many_cutoffs(spark, sf0001):
