@@ -6,14 +6,12 @@ flag for a series, a count of promoted series for a rollup). A trailing
 window of width ``w`` is ``k = -w .. -1``; it never includes the cutoff day,
 so nothing on or after ``t`` leaks into a feature.
 
-Plan: every fact row is paired with the cutoffs whose reach
-(``-147 <= k <= 15``) covers it by a generator over the literal cutoff list,
-then one ``groupBy(keys, cutoff)`` computes every window statistic as a
+Plan: each series' row of days is repeated for every cutoff and cut to the days in
+its reach (``-147 <= k <= 15``), then one ``groupBy(keys, cutoff)`` computes every window statistic as a
 conditional aggregate over the sparse rows. Absent days are zeros, so sums
 need no padding; minimum and median account for the zeros explicitly; the
-median alone collects the window's values (at most 147 per group). One
-marker row per key and cutoff makes sure a key with no row in reach still
-gets its defaults. The dense key x day matrix is never built.
+median alone collects the window's values (at most 147 per group). A key
+with no day in reach still gets its defaults. The dense key x day matrix is never built.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from pyspark.sql import functions as F
 from salesframe.operators.encode import label_codes_wide
 from salesframe.operators.joins import broadcast_if_small
 from salesframe.plans.panel import (
-    PANEL_END, SERIES, d, promo_events, sales_rows, series_of, with_class,
+    PANEL_END, SERIES, d, rolled_days, series_days,
 )
 from salesframe.sources.tables import Tables
 
@@ -234,31 +232,20 @@ FEATURE_SETS = {"rich": (rich_columns, REACH_BACK), "basic": (basic_columns, -14
                 "mean14": (mean14_columns, -14), "none": (lambda pr: [], 0)}
 
 
-def window_features(panel: DataFrame, promo: DataFrame, groups: DataFrame, keys: list[str],
-                    cutoffs: Sequence[str], kind: str = "rich", targets: bool = False) -> DataFrame:
+def window_features(groups: DataFrame, keys: list[str], cutoffs: Sequence[str], kind: str = "rich",
+                    targets: bool = False) -> DataFrame:
     """Features per key and cutoff.
 
-    ``panel``: keys, date, x (one row per key and day at most).
-    ``promo``: keys, date, p (promotion flags or counts; absent is 0).
-    ``groups``: the keys that get a row for every cutoff.
+    ``groups`` has a row per key with its ``days``: date, log sales ``x`` and promotion
+    ``p`` (a flag or count), each NULL or absent where there is none. Every key gets a
+    row for every cutoff.
     """
     columns_of, back = FEATURE_SETS[kind]
     ahead = REACH_AHEAD if (targets or kind in ("rich", "basic")) else -1
-    cut = F.array(*[d(c) for c in cutoffs])
-
-    def reach(df):
-        return F.explode(F.filter(cut, lambda c: F.datediff(F.col("date"), c)
-                                  .between(back, ahead))).alias("cutoff")
-
-    sales = (panel.select(*keys, "date", "x", reach(panel))
-                  .select(*keys, "cutoff", F.datediff("date", "cutoff").alias("k"), "x",
-                          F.lit(None).cast("double").alias("p")))
-    promos = (promo.select(*keys, "date", F.col("p").cast("double").alias("p"), reach(promo))
-                   .select(*keys, "cutoff", F.datediff("date", "cutoff").alias("k"),
-                           F.lit(None).cast("double").alias("x"), "p"))
-    markers = groups.select(*keys, F.explode(cut).alias("cutoff"), F.lit(None).cast("int").alias("k"),
-                            F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("p"))
-    facts = sales.unionByName(promos).unionByName(markers)
+    in_reach = F.filter("days", lambda day: F.datediff(day["date"], F.col("cutoff")).between(back, ahead))
+    facts = (groups.select(*keys, "days", F.explode(F.array(*[d(c) for c in cutoffs])).alias("cutoff"))
+                   .select(*keys, "cutoff", F.explode_outer(in_reach).alias("day"))
+                   .select(*keys, "cutoff", F.datediff("day.date", "cutoff").alias("k"), "day.x", F.col("day.p").cast("double").alias("p")))
 
     aggs = _Aggs()
     pr = _Prims(aggs)
@@ -271,38 +258,15 @@ def window_features(panel: DataFrame, promo: DataFrame, groups: DataFrame, keys:
 
 # --------------------------------------------------------------------------- levels
 
-def series_inputs(daily_sales: DataFrame, forecast_requests: DataFrame, start: str):
-    """Sparse panel and promotion days of the store-item series."""
-    rows = sales_rows(daily_sales, start)
-    series = series_of(rows)
-    panel = rows.select(*SERIES, "date", "x")
-    promo = promo_events(rows, forecast_requests, series).select(*SERIES, "date", F.lit(1.0).alias("p"))
-    return series, panel, promo
-
-
-def rolled_inputs(panel: DataFrame, promo: DataFrame, series: DataFrame, keys: list[str],
-                  item_catalog: DataFrame | None = None):
-    """Panel and promotions summed to a coarser level (item, or class and
-    store). Sums are partial per task, so a group's width costs nothing."""
-    if "class" in keys:
-        panel, promo, series = (with_class(panel, item_catalog), with_class(promo, item_catalog),
-                                with_class(series, item_catalog))
-    rp = panel.groupBy(*keys, "date").agg(F.sum("x").alias("x"))
-    rq = promo.groupBy(*keys, "date").agg(F.sum("p").alias("p"))
-    return series.select(*keys).distinct(), rp, rq
-
-
 def basic_features(daily_sales: DataFrame, forecast_requests: DataFrame,
                    cutoffs: Sequence[str] = BASIC_CUTOFFS, start: str = BASIC_START,
                    targets: bool = False) -> DataFrame:
-    series, panel, promo = series_inputs(daily_sales, forecast_requests, start)
-    return window_features(panel, promo, series, SERIES, cutoffs, "basic", targets)
+    return window_features(series_days(daily_sales, forecast_requests, start), SERIES, cutoffs, "basic", targets)
 
 
 def rich_features(daily_sales: DataFrame, forecast_requests: DataFrame, cutoffs: Sequence[str],
                   start: str = RICH_START, targets: bool = False) -> DataFrame:
-    series, panel, promo = series_inputs(daily_sales, forecast_requests, start)
-    return window_features(panel, promo, series, SERIES, cutoffs, "rich", targets)
+    return window_features(series_days(daily_sales, forecast_requests, start), SERIES, cutoffs, "rich", targets)
 
 
 ITEM_ATTRS = ["item_nbr", "family", "class", "perishable"]
@@ -319,16 +283,13 @@ def hierarchical_features(daily_sales: DataFrame, forecast_requests: DataFrame,
     Each level is aggregated before it is joined, so the joins see one row
     per level key and cutoff.
     """
-    series, panel, promo = series_inputs(daily_sales, forecast_requests, start)
-    own = window_features(panel, promo, series, SERIES, cutoffs, "rich", targets)
-
-    g, p1, q1 = rolled_inputs(panel, promo, series, ["item_nbr"])
-    item = window_features(p1, q1, g, ["item_nbr"], cutoffs, "rich")
+    series = series_days(daily_sales, forecast_requests, start)
+    own = window_features(series, SERIES, cutoffs, "rich", targets)
+    item = window_features(rolled_days(series, ["item_nbr"]), ["item_nbr"], cutoffs, "rich")
     item = item.select("item_nbr", "cutoff",
                        *[F.col(c).alias(f"item_{c}") for c in item.columns[2:]])
 
-    g, p2, q2 = rolled_inputs(panel, promo, series, ["class", "store_nbr"], item_catalog)
-    sc = window_features(p2, q2, g, ["class", "store_nbr"], cutoffs, "rich")
+    sc = window_features(rolled_days(series, ["class", "store_nbr"], item_catalog), ["class", "store_nbr"], cutoffs, "rich")
     sc = sc.select("class", "store_nbr", "cutoff",
                    *[F.col(c).alias(f"store_class_{c}") for c in sc.columns[3:]])
 

@@ -7,9 +7,10 @@ result asks for every day (``dense_sales_panel``, ``promo_calendar``,
 rollups), by generating the calendar per key rather than joining a calendar
 table.
 
-Sales rows are hash-partitioned by series once; de-duplication, the series
-list and every per-series aggregation reuse that partitioning, so the facts
-cross the network a single time. No group is larger than one series' days.
+Most forms derive from :func:`series_days`: one row per series that holds its days
+of sales and promotions. It takes one scan and one shuffle of the sales; the
+calendar, the dense panel, slices and features then need no join with them. No
+group is larger than one series' days.
 """
 
 from __future__ import annotations
@@ -61,25 +62,34 @@ def series_of(rows: DataFrame) -> DataFrame:
     return rows.select(*SERIES).distinct()
 
 
-def planned_promotions(forecast_requests: DataFrame, series: DataFrame,
-                       first=TEST_START, last=HORIZON_END) -> DataFrame:
-    """Request days flagged as promoted, for known series only."""
-    req = (forecast_requests
-           .where(F.col("date").between(d(first), d(last)) & F.col("onpromotion"))
-           .select(*SERIES, "date").distinct())
-    return req.join(series, SERIES, "left_semi")
+def series_days(daily_sales: DataFrame, forecast_requests: DataFrame | None = None, start=DEFAULT_START) -> DataFrame:
+    """One row per series with ``days``: its date, log sales ``x`` and promotion ``p`` (0 or
+    1) on each day with a sales row in ``[start, PANEL_END]``, and on each later
+    day with a planned promotion, where ``x`` is NULL. Exact repeats count once."""
+    promoted = F.coalesce(F.col("onpromotion"), F.lit(False)).cast("int").alias("p")
+    facts = daily_sales.where(F.col("date").between(d(start), d(PANEL_END))).select(*SERIES, "date", log_sales("unit_sales").alias("x"), promoted)
+    if forecast_requests is not None:
+        planned = forecast_requests.where(F.col("date").between(d(TEST_START), d(HORIZON_END)) & F.col("onpromotion"))
+        facts = facts.unionByName(planned.select(*SERIES, "date", F.lit(None).cast("double").alias("x"), F.lit(1).alias("p")))
+    return (facts.groupBy(*SERIES).agg(F.collect_set(F.struct("date", "x", "p")).alias("days"))
+                 .where(F.exists("days", lambda day: day["x"].isNotNull())))
 
 
-def promo_events(rows: DataFrame, forecast_requests: DataFrame, series: DataFrame) -> DataFrame:
-    """Days on which a series is promoted: past sales rows flagged true
-    (NULL is false) and planned request days flagged true."""
-    past = rows.where(F.coalesce(F.col("onpromotion"), F.lit(False))).select(*SERIES, "date")
-    return past.unionByName(planned_promotions(forecast_requests, series))
+def rolled_days(series: DataFrame, keys: list[str], item_catalog: DataFrame | None = None) -> DataFrame:
+    """:func:`series_days` summed to a coarser level (item, or class and store). Sums
+    are partial per task, so a group's width costs nothing."""
+    rows = series.select(*SERIES, F.inline("days"))
+    if "class" in keys:
+        rows = with_class(rows, item_catalog)
+    return (rows.groupBy(*keys, "date").agg(F.sum("x").alias("x"), F.sum("p").cast("int").alias("p"))
+                .groupBy(*keys).agg(F.collect_list(F.struct("date", "x", "p")).alias("days")))
 
 
-def calendar(keys: DataFrame, start, end, name: str = "date") -> DataFrame:
-    """Every key row repeated for each day in ``[start, end]``."""
-    return keys.withColumn(name, F.explode(F.sequence(d(start), d(end))))
+def every_day(groups: DataFrame, keys: list[str], start, end) -> DataFrame:
+    """A row per key and day of ``[start, end]``; ``x`` and ``p`` are NULL on days that ``days`` lacks."""
+    absent = F.array_except(F.sequence(d(start), d(end)), F.transform("days", lambda day: day["date"]))
+    empty = F.transform(absent, lambda date: F.struct(date.alias("date"), F.lit(None).cast("double").alias("x"), F.lit(None).cast("int").alias("p")))
+    return groups.select(*keys, F.inline(F.concat("days", empty))).where(F.col("date").between(d(start), d(end)))
 
 
 # --------------------------------------------------------------------------- queries
@@ -91,76 +101,47 @@ def sales_panel(daily_sales: DataFrame, start=DEFAULT_START) -> DataFrame:
 
 def dense_sales_panel(daily_sales: DataFrame, start=DEFAULT_START) -> DataFrame:
     """Every series and every day of ``[start, PANEL_END]``, absent days 0."""
-    rows = sales_rows(daily_sales, start)
-    grid = calendar(series_of(rows), start, PANEL_END)
-    return (grid.join(rows.select(*SERIES, "date", "x"), SERIES + ["date"], "left")
-                .select(*SERIES, "date", F.coalesce(F.col("x"), F.lit(0.0)).alias("log_sales")))
+    days = every_day(series_days(daily_sales, start=start), SERIES, start, PANEL_END)
+    return days.select(*SERIES, "date", F.coalesce("x", F.lit(0.0)).alias("log_sales"))
 
 
 def promo_calendar(daily_sales: DataFrame, forecast_requests: DataFrame,
                    start=DEFAULT_START) -> DataFrame:
     """Past and planned promotion flags of every series, every day through
     the horizon end; absent or NULL is false."""
-    rows = sales_rows(daily_sales, start)
-    series = series_of(rows)
-    events = promo_events(rows, forecast_requests, series).withColumn("_p", F.lit(True))
-    grid = calendar(series, start, HORIZON_END)
-    return (grid.join(events, SERIES + ["date"], "left")
-                .select(*SERIES, "date", F.coalesce(F.col("_p"), F.lit(False)).alias("onpromotion")))
+    days = every_day(series_days(daily_sales, forecast_requests, start), SERIES, start, HORIZON_END)
+    return days.select(*SERIES, "date", F.coalesce(F.col("p") > 0, F.lit(False)).alias("onpromotion"))
 
 
 def series_daily_vectors(daily_sales: DataFrame, forecast_requests: DataFrame,
                          start=DEFAULT_START) -> DataFrame:
     """Per series, the dense array of daily log sales and of promotion flags."""
-    rows = sales_rows(daily_sales, start)
-    series = series_of(rows)
-    n_sales = days_in(start, PANEL_END)
-    n_promo = days_in(start, HORIZON_END)
-    day = F.datediff(F.col("date"), d(start))
-    sales = rows.select(*SERIES, day.alias("i"), "x", F.lit(None).cast("int").alias("p"))
-    promos = promo_events(rows, forecast_requests, series).select(
-        *SERIES, F.lit(None).cast("int").alias("i"), F.lit(None).cast("double").alias("x"),
-        day.alias("p"))
-    per_series = (sales.unionByName(promos).groupBy(*SERIES)
-                  .agg(F.map_from_entries(F.collect_list(
-                          F.when(F.col("i").isNotNull(), F.struct("i", "x")))).alias("m"),
-                       F.collect_set("p").alias("ps")))
-    return per_series.select(
+    absent = F.array_except(F.sequence(d(start), d(HORIZON_END)), F.transform("days", lambda day: day["date"]))
+    empty = F.transform(absent, lambda date: F.struct(date.alias("date"), F.lit(None).cast("double").alias("x"), F.lit(0).alias("p")))
+    dense = series_days(daily_sales, forecast_requests, start).select(*SERIES, F.array_sort(F.concat("days", empty)).alias("days"))
+    return dense.select(
         *SERIES,
-        F.transform(F.sequence(F.lit(0), F.lit(n_sales - 1)),
-                    lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0))).alias("sales"),
-        F.transform(F.sequence(F.lit(0), F.lit(n_promo - 1)),
-                    lambda i: F.array_contains(F.col("ps"), i)).alias("promo"))
+        F.transform(F.slice("days", 1, days_in(start, PANEL_END)), lambda day: F.coalesce(day["x"], F.lit(0.0))).alias("sales"),
+        F.transform("days", lambda day: day["p"] > 0).alias("promo"))
 
 
-def _rollup(rows: DataFrame, events: DataFrame, groups: DataFrame, keys: list[str],
-            start) -> DataFrame:
-    """Daily sums per group key over the group's series: sum of x (absent 0,
-    NULL after the last sales day) and the count of promoted series.
-
-    One aggregation over the union of the grid, the sales rows and the
-    promotion days: partial sums are taken per task, so a group with many
-    series still shuffles one row per task and day.
-    """
-    grid = calendar(groups, start, HORIZON_END).select(
-        *keys, "date", F.lit(0.0).alias("x"), F.lit(0).alias("p"))
-    sales = rows.select(*keys, "date", "x", F.lit(0).alias("p"))
-    promo = events.select(*keys, "date", F.lit(0.0).alias("x"), F.lit(1).alias("p"))
-    agg = (grid.unionByName(sales).unionByName(promo)
-               .groupBy(*keys, "date")
-               .agg(F.sum("x").alias("s"), F.sum("p").cast("int").alias("promo_count")))
-    return agg.select(*keys, "date",
-                      F.when(F.col("date") <= d(PANEL_END), F.col("s")).alias("log_sales_sum"),
-                      "promo_count")
+def _rollup(groups: DataFrame, keys: list[str], start) -> DataFrame:
+    """Per group and day the sum of log sales (absent 0, NULL after the last sales
+    day) and the count of promoted series."""
+    return every_day(groups, keys, start, HORIZON_END).select(
+        *keys, "date", F.when(F.col("date") <= d(PANEL_END), F.coalesce("x", F.lit(0.0))).alias("log_sales_sum"),
+        F.coalesce("p", F.lit(0)).alias("promo_count"))
 
 
 def item_daily_rollup(daily_sales: DataFrame, forecast_requests: DataFrame,
                       start=DEFAULT_START) -> DataFrame:
-    rows = sales_rows(daily_sales, start)
-    series = series_of(rows)
-    events = promo_events(rows, forecast_requests, series)
-    items = series.select("item_nbr").distinct()
-    return _rollup(rows, events, items, ["item_nbr"], start)
+    return _rollup(rolled_days(series_days(daily_sales, forecast_requests, start), ["item_nbr"]), ["item_nbr"], start)
+
+
+def store_class_daily_rollup(daily_sales: DataFrame, forecast_requests: DataFrame,
+                             item_catalog: DataFrame, start=DEFAULT_START) -> DataFrame:
+    keys = ["class", "store_nbr"]
+    return _rollup(rolled_days(series_days(daily_sales, forecast_requests, start), keys, item_catalog), keys, start)
 
 
 def with_class(df: DataFrame, item_catalog: DataFrame) -> DataFrame:
@@ -169,28 +150,14 @@ def with_class(df: DataFrame, item_catalog: DataFrame) -> DataFrame:
     return df.join(cat, "item_nbr", "inner")
 
 
-def store_class_daily_rollup(daily_sales: DataFrame, forecast_requests: DataFrame,
-                             item_catalog: DataFrame, start=DEFAULT_START) -> DataFrame:
-    rows = sales_rows(daily_sales, start)
-    series = series_of(rows)
-    events = promo_events(rows, forecast_requests, series)
-    keys = ["class", "store_nbr"]
-    groups = with_class(series, item_catalog).select(*keys).distinct()
-    out = _rollup(with_class(rows, item_catalog), with_class(events, item_catalog), groups, keys, start)
-    return out.select("class", "store_nbr", "date", "log_sales_sum", "promo_count")
-
-
 def panel_time_slice(daily_sales: DataFrame, t="2017-05-31", minus: int = 140, periods: int = 20,
                      step: int = 7, start=DEFAULT_START) -> DataFrame:
     """Log sales of every series on days ``t - minus + j*step``, j < periods."""
-    rows = sales_rows(daily_sales, start)
-    first = dt.date.fromisoformat(str(t)) - dt.timedelta(days=minus)
-    days = [(j, first + dt.timedelta(days=j * step)) for j in range(periods)]
-    picks = F.array(*[F.struct(F.lit(j).alias("j"), d(day).alias("date")) for j, day in days])
-    grid = series_of(rows).select(*SERIES, F.inline(picks))
-    wanted = rows.where(F.col("date").isin([day for _, day in days])).select(*SERIES, "date", "x")
-    return (grid.join(wanted, SERIES + ["date"], "left")
-                .select(*SERIES, "j", "date", F.coalesce(F.col("x"), F.lit(0.0)).alias("log_sales")))
+    first = F.date_sub(d(t), minus)
+    wanted = F.transform(F.sequence(F.lit(0), F.lit(periods - 1)), lambda j: F.struct(j.alias("j"), F.date_add(first, j * step).alias("date")))
+    sold = F.map_from_entries(F.transform("days", lambda day: F.struct(day["date"], day["x"])))
+    return (series_days(daily_sales, start=start).select(*SERIES, sold.alias("sold"), F.inline(wanted))
+            .select(*SERIES, "j", "date", F.coalesce(F.element_at("sold", F.col("date")), F.lit(0.0)).alias("log_sales")))
 
 
 def sample_series(daily_sales: DataFrame, n: int = 100, seed: str = "42",
@@ -249,8 +216,9 @@ def run_store_class_daily_rollup(spark: SparkSession, folder: str, start=DEFAULT
     return store_class_daily_rollup(t.daily_sales, t.forecast_requests, t.item_catalog, start)
 
 
-def run_panel_time_slice(spark: SparkSession, folder: str) -> DataFrame:
-    return panel_time_slice(Tables(spark, folder).daily_sales)
+def run_panel_time_slice(spark: SparkSession, folder: str, t="2017-05-31", minus: int = 140, periods: int = 20,
+                         step: int = 7) -> DataFrame:
+    return panel_time_slice(Tables(spark, folder).daily_sales, t, minus, periods, step)
 
 
 def run_sample_series(spark: SparkSession, folder: str, n: int = 100, seed: str = "42") -> DataFrame:

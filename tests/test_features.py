@@ -1,12 +1,13 @@
 """Window features: worked examples, leakage, widths and reference SQL."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesframe.plans import features as feat
-from salesframe.plans import features_sql
+from salesframe.plans import features_sql, panel
 from tests.oracle import assert_same_rows
 
 CUT = dt.date(2017, 5, 31)
@@ -24,8 +25,11 @@ def rich_for(spark, series_values, promo_days=()):
     panel = spark.createDataFrame(rows, "store_nbr long, item_nbr long, date date, x double")
     promo = spark.createDataFrame([(0, 1, CUT + dt.timedelta(days=k), 1.0) for k in promo_days],
                                   "store_nbr long, item_nbr long, date date, p double")
-    g = spark.createDataFrame(groups, "store_nbr long, item_nbr long")
-    out = feat.window_features(panel, promo, g, ["store_nbr", "item_nbr"], [CUT.isoformat()], "rich")
+    keys = ["store_nbr", "item_nbr"]
+    day = F.when(F.col("date").isNotNull(), F.struct("date", "x", "p"))
+    g = (spark.createDataFrame(groups, "store_nbr long, item_nbr long").join(panel.join(promo, [*keys, "date"], "full"), keys, "left")
+         .groupBy(*keys).agg(F.collect_list(day).alias("days")))
+    out = feat.window_features(g, keys, [CUT.isoformat()], "rich")
     return {r["store_nbr"]: r for r in out.collect()}
 
 
@@ -72,3 +76,25 @@ def test_feature_widths(spark, sf0001):
     h = feat.hierarchical_features(t.daily_sales, t.forecast_requests, t.item_catalog, t.stores, ["2017-06-14"])
     assert len(feat.hierarchical_feature_names(h.columns)) == 561
     assert len([c for c in h.columns if c.startswith("item_")]) == 184 + 1
+
+
+def test_sales_are_scanned_once(spark, sf0001):
+    t = feat.Tables(spark, sf0001)
+    features = feat.basic_features(t.daily_sales, t.forecast_requests, feat.BASIC_CUTOFFS)
+    derived = [panel.dense_sales_panel(t.daily_sales), panel.promo_calendar(t.daily_sales, t.forecast_requests), panel.panel_time_slice(t.daily_sales),
+               panel.item_daily_rollup(t.daily_sales, t.forecast_requests), panel.series_daily_vectors(t.daily_sales, t.forecast_requests)]
+    for frame in [features, *derived]:
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("unit_sales") and len(re.findall(r"Relation \[id#\d+L,date#\d+,store_nbr#\d+L,item_nbr#\d+L,unit_sales", plan)) == 1
+
+
+def test_shifted_and_item_values_worked_by_hand(spark):
+    """Windows that end a week earlier, and sums over an item's stores."""
+    days = lambda values: [(CUT - dt.timedelta(days=k), float(x), 0) for k, x in values.items()]
+    series = spark.createDataFrame([(1, 5, days({8: 3, 9: 1, 10: 2, 1: 9})), (2, 5, days({8: 1, 2: 4}))],
+                                   "store_nbr long, item_nbr long, days array<struct<date:date,x:double,p:int>>")
+    own = {r.store_nbr: r for r in feat.window_features(series, ["store_nbr", "item_nbr"], [CUT.isoformat()], "rich").collect()}
+    names = ["mean_3_2", "median_3_2", "min_3_2", "max_3_2", "diff_3_mean_2", "mean_3_decay_2", "mean_3"]
+    assert [own[1][n] for n in names] == pytest.approx([2, 2, 1, 3, 0.5, 3 + 0.9 + 2 * 0.81, 3])
+    item = feat.window_features(panel.rolled_days(series, ["item_nbr"]), ["item_nbr"], [CUT.isoformat()], "rich").first()
+    assert [item[n] for n in names] == pytest.approx([7 / 3, 2, 1, 4, 1, 4 + 0.9 + 2 * 0.81, 13 / 3])
