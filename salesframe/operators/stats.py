@@ -1,8 +1,8 @@
 """Distribution statistics that stay exact and distributed.
 
-Exact quantiles are read off a distributed sort: values are ranked with
-:func:`global_row_number`, and only the few ranks a quantile needs are joined
-back, so no group's values are ever held by one task.
+Exact quantiles are read off value counts: equal values are counted before they
+move, and running totals of the counts say which positions a value covers. A
+value that most rows share is a single row by then.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.operators.ranking import global_row_number
+from salesframe.operators.ranking import total_before
 
 
 def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str,
@@ -23,27 +23,20 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str,
     ``p * (n - 1)``. Columns: groups, ``n``, then ``q0, q1, ...`` in the
     order of ``probs``."""
     groups = list(groups)
-    vals = values.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    ranked = global_row_number(vals, groups + ["_v"], "_rank")
-    firsts = ranked.groupBy(*groups).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("n"))
-    # The ranks each quantile needs: floor and ceiling of its position.
-    picks = F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
-    wanted = (firsts.select(*groups, "_first", "n", F.inline(picks))
-                    .withColumn("pos", F.col("p") * (F.col("n") - 1))
-                    .withColumn("lo", F.floor("pos").cast("long"))
-                    .withColumn("hi", F.ceil("pos").cast("long")))
-    ends = (wanted.select(*groups, "qi", "pos", "lo", "n", "_first",
-                          F.explode(F.array_distinct(F.array("lo", "hi"))).alias("off"))
-                  .withColumn("_rank", F.col("_first") + F.col("off")))
-    hit = ends.join(ranked.select(*groups, "_rank", "_v"), groups + ["_rank"], "inner")
-    per_q = (hit.groupBy(*groups, "qi", "n")
-                .agg(F.min(F.struct("off", "_v")).alias("a"), F.max(F.struct("off", "_v")).alias("b"),
-                     F.first("pos").alias("pos"), F.first("lo").alias("lo"))
-                .select(*groups, "qi", "n",
-                        (F.col("a._v") + (F.col("pos") - F.col("lo")) * (F.col("b._v") - F.col("a._v")))
-                        .alias("q")))
-    wide = per_q.groupBy(*groups, "n").pivot("qi", list(range(len(probs)))).agg(F.first("q"))
-    return wide.select(*groups, "n", *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])
+    counts = (values.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).cast("double").alias("_v"))
+                    .agg(F.count(F.lit(1)).alias("_count")))
+    ranked = total_before(counts, groups + ["_v"], "_count")
+    spans = ranked.groupBy(*groups).agg(F.min("_before").alias("_first"), F.sum("_count").alias("n"))
+    # The positions each quantile lies between, and the values that cover them.
+    ends = F.flatten(F.array(*[F.transform(F.array(F.floor(F.lit(float(p)) * (F.col("n") - 1)), F.ceil(F.lit(float(p)) * (F.col("n") - 1))),
+                                           lambda at, high: F.struct(F.lit(i).alias("quantile"), high.alias("high"), at.alias("at"))) for i, p in enumerate(probs)]))
+    place = F.col("_before") - F.col("_first")
+    held = F.filter(ends, lambda end: (end["at"] >= place) & (end["at"] < place + F.col("_count")))
+    found = ranked.join(spans, groups).select(*groups, "n", "_v", F.inline(held))
+    picked = lambda i, high: F.max(F.when((F.col("quantile") == i) & (F.col("high") == high), F.col("_v")))
+    wide = found.groupBy(*groups, "n").agg(*[picked(i, high).alias(f"_{i}_{high}") for i in range(len(probs)) for high in (0, 1)])
+    part = lambda p: F.lit(float(p)) * (F.col("n") - 1) - F.floor(F.lit(float(p)) * (F.col("n") - 1))
+    return wide.select(*groups, "n", *[(F.col(f"_{i}_0") + part(p) * (F.col(f"_{i}_1") - F.col(f"_{i}_0"))).alias(f"q{i}") for i, p in enumerate(probs)])
 
 
 def scalar_quantiles(values: DataFrame, value: str, probs: Sequence[float]) -> list[float]:
@@ -71,7 +64,10 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int = 50) -> Data
     if width == 0:
         b = F.lit(1)
     else:
-        b = F.least(F.floor((v - F.lit(m)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+        near = F.least(F.floor((v - F.lit(m)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+        # Rounding can put a value beside its bin; the bounds decide.
+        b = (F.when(v < F.lit(m) + (near - 1) * F.lit(width), near - 1)
+              .when((v >= F.lit(m) + near * F.lit(width)) & (near < bins), near + 1).otherwise(near))
     counts = values.where(v.isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     lower = F.lit(m) + (F.col("bin") - 1) * F.lit(width)
     upper = F.lit(m) + F.col("bin") * F.lit(width)

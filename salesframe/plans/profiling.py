@@ -38,7 +38,8 @@ STAT_COLUMNS = ["mean", "std", "min", "q1", "median", "q3", "max"]
 def _long_values(name: str, df: DataFrame, fields, as_text: bool) -> DataFrame:
     """(table_name, column_name, v) for the given columns of one table."""
     cast = (lambda f: _text(f.name, f.dataType)) if as_text else (lambda f: F.col(f.name).cast("double"))
-    return df.select(F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), cast(f).alias("v"))
+    whole = lambda f: F.col(f.name).cast("decimal(20,0)") if isinstance(f.dataType, T.IntegralType) else F.lit(None).cast("decimal(20,0)")
+    return df.select(F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), cast(f).alias("v"), whole(f).alias("whole"))
                                          for f in fields])).alias("e")) \
              .select(F.lit(name).alias("table_name"), "e.*")
 
@@ -62,20 +63,20 @@ def profile_tables(t: Tables, names=FORECAST_TABLES) -> DataFrame:
         counts = df.agg(F.count(F.lit(1)).alias("rows"),
                         *[F.count(F.col(f.name)).alias(f"nn_{i}") for i, f in enumerate(fields)]).collect()[0]
         shapes += [(name, f.name, counts["rows"], len(fields), counts[f"nn_{i}"],
-                    counts["rows"] - counts[f"nn_{i}"]) for i, f in enumerate(fields)]
+                    counts["rows"] - counts[f"nn_{i}"], isinstance(f.dataType, NUMERIC)) for i, f in enumerate(fields)]
         num = [f for f in fields if isinstance(f.dataType, NUMERIC)]
         oth = [f for f in fields if not isinstance(f.dataType, NUMERIC)]
         if num:
             numeric.append(_long_values(name, df, num, False))
         if oth:
             other.append(_long_values(name, df, oth, True))
-    base = spark.createDataFrame(shapes, "table_name string, column_name string, rows long, n_columns int, "
+    base = spark.createDataFrame([s[:-1] for s in shapes], "table_name string, column_name string, rows long, n_columns int, "
                                          "non_null long, nulls long")
     keys = ["table_name", "column_name"]
     stats = []
     if numeric:
         long = _union(numeric)
-        moments = long.groupBy(*keys).agg(F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        moments = long.groupBy(*keys).agg((F.coalesce(F.sum("whole").cast("double"), F.sum("v")) / F.count("v")).alias("mean"), F.stddev_samp("v").alias("std"),
                                           F.min("v").alias("min"), F.max("v").alias("max"))
         qs = exact_quantiles(long, keys, "v", [0.25, 0.5, 0.75]).select(
             *keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
@@ -91,8 +92,9 @@ def profile_tables(t: Tables, names=FORECAST_TABLES) -> DataFrame:
         stats.append(top.select(*keys, *[F.lit(None).cast("double").alias(c) for c in STAT_COLUMNS],
                                 "unique", F.col("t.v").alias("top"), (-F.col("t.nc")).alias("freq")))
     out = base.join(_union(stats), keys, "left") if stats else base
-    return out.select("table_name", "column_name", "rows", "n_columns", "non_null", "nulls",
-                      *STAT_COLUMNS, "unique", "top", "freq")
+    described = F.concat_ws(".", "table_name", "column_name").isin(*[f"{s[0]}.{s[1]}" for s in shapes if not s[-1]])
+    return out.select("table_name", "column_name", "rows", "n_columns", "non_null", "nulls", *STAT_COLUMNS,
+                      F.when(described, F.coalesce("unique", F.lit(0))).alias("unique"), "top", "freq")
 
 
 DIMENSION_COLUMNS = {

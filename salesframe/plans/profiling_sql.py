@@ -39,9 +39,10 @@ def _histogram(values: str) -> str:
     return f"""
 WITH v AS ({values}),
 b AS (SELECT min(x) AS m, max(x) AS mx, (max(x) - min(x)) / 50 AS w FROM v),
-c AS (SELECT CASE WHEN b.w = 0 THEN 1 ELSE least(CAST(floor((v.x - b.m) / b.w) AS INTEGER) + 1, 50) END AS bin,
-             count(*) AS n
-      FROM v, b GROUP BY 1)
+c AS (SELECT g.bin, count(*) AS n
+      FROM v, b, range(1, 51) g(bin)
+      WHERE CASE WHEN b.w = 0 THEN g.bin = 1
+                 ELSE v.x >= b.m + (g.bin - 1) * b.w AND (v.x < b.m + g.bin * b.w OR g.bin = 50) END GROUP BY 1)
 SELECT CAST(g.bin AS INTEGER) AS bin, b.m + (g.bin - 1) * b.w AS lower, b.m + g.bin * b.w AS upper,
        coalesce(c.n, 0) AS count
 FROM range(1, 51) g(bin) CROSS JOIN b LEFT JOIN c ON c.bin = g.bin"""
@@ -130,7 +131,7 @@ def _profile_sql() -> str:
                      f"count(*) - count({col}) AS nulls")
             if num:
                 x = f"CAST({col} AS DOUBLE)"
-                parts.append(f"SELECT {shape}, avg({x}) AS mean, stddev_samp({x}) AS std, min({x}) AS min, "
+                parts.append(f"SELECT {shape}, avg({col}) AS mean, stddev_samp({x}) AS std, min({x}) AS min, "
                              f"quantile_cont({x}, 0.25) AS q1, quantile_cont({x}, 0.5) AS median, "
                              f"quantile_cont({x}, 0.75) AS q3, max({x}) AS max, CAST(NULL AS BIGINT) AS unique, "
                              f"CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS freq FROM {table}")

@@ -1,8 +1,11 @@
 """Profiling queries against reference SQL; approximate ones by their bounds."""
 
-import duckdb
+from types import SimpleNamespace
+
+import numpy as np
 import pytest
 
+from salesframe.operators.stats import equal_width_histogram, exact_quantiles
 from salesframe.plans import profiling, profiling_sql
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -39,5 +42,27 @@ def test_approximate_item_counts_within_five_percent(spark, sf0001):
         assert abs(r["items_approx"] - c) <= 0.05 * c and r["rows"] == rows
 
 
-def test_duckdb_available():
-    assert duckdb.connect().execute("SELECT 1").fetchone()[0] == 1
+@pytest.mark.parametrize("n", [1, 2, 7, 2000])
+def test_quantiles_with_one_dominant_value(spark, n):
+    rng = np.random.default_rng(n)
+    values = np.where(rng.random(n) < 0.7, 5.0, rng.integers(-3, 40, n) / 4)
+    groups = rng.integers(0, 3, n)
+    rows = [(int(g), float(v)) for g, v in zip(groups, values)] + [(0, None), (9, None)]
+    probs = [0, 0.25, 0.5, 0.9, 1]
+    found = {r.g: (r.n, *r[2:]) for r in exact_quantiles(spark.createDataFrame(rows, "g int, v double").repartition(6), ["g"], "v", probs).collect()}
+    assert found == {g: (sum(groups == g), *[pytest.approx(q) for q in np.quantile(values[groups == g], probs)]) for g in set(groups.tolist())}
+
+
+def test_profile_of_large_ids_and_empty_columns(spark):
+    ids = [10 ** 14 + i for i in range(4000)]
+    frame = spark.createDataFrame([(i, None, 0.5) for i in ids], "id long, note string, share double")
+    rows = {r.column_name: r for r in profiling.profile_tables(SimpleNamespace(spark=spark, made_up=frame), ["made_up"]).collect()}
+    assert rows["id"].mean == sum(ids) / len(ids) and rows["id"].median == 10 ** 14 + 1999.5 and rows["id"].unique is None
+    assert (rows["note"].unique, rows["note"].top, rows["note"].nulls) == (0, None, 4000) and rows["share"].mean == 0.5
+
+
+def test_histogram_bins_hold_what_their_bounds_say(spark):
+    values = [i / 100 for i in range(-700, 1300)]
+    rows = equal_width_histogram(spark.createDataFrame([(v,) for v in values], "v double"), "v", 50).collect()
+    for r in rows:
+        assert r["count"] == sum(r.lower <= v and (v < r.upper or r.bin == 50) for v in values)
