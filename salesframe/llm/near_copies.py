@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesframe.llm.components import components
 from salesframe.llm.frames import framed, membership, row_key, single_spaced, stored
 from salesframe.sources.tables import read_table
 
@@ -60,51 +61,68 @@ def bag_signatures(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, o
     return first
 
 
-def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bags and band keys of texts, for parts of a batch that hold about as many shingles each."""
-    for batch in batches:
-        hashes, lists = batch.columns
-        part = lists.offsets.to_numpy()[:-1] // PART_SHINGLES
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(lists)] if len(lists) else []
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            yield pa.RecordBatch.from_arrays([hashes[a:b], *_few_bags(lists[a:b])], ["_hash", "bag", "bands"])
+def _in_parts(lists: pa.ListArray) -> Iterator[tuple[int, int]]:
+    """Bounds of parts of ``lists`` that hold about as many shingles each."""
+    part = lists.offsets.to_numpy()[:-1] // PART_SHINGLES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(lists)] if len(lists) else []
+    return zip(cuts[:-1], cuts[1:])
 
 
-def _few_bags(lists: pa.ListArray) -> tuple[pa.Array, pa.Array]:
-    """For each list of shingles: its members, further copies of one told apart, and its band keys."""
-    sizes = np.diff(lists.offsets.to_numpy())
+def _sorted(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """All shingles, sorted within their list: each one's list, value, and whether it is the first of its kind there."""
+    owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
     flat = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    owner = np.repeat(np.arange(len(lists)), sizes)
     order = np.lexsort((flat, owner))
-    flat = flat[order]
-    new = np.ones(len(flat), bool)
+    flat, new = flat[order], np.ones(len(flat), bool)
     new[1:] = (flat[1:] != flat[:-1]) | (owner[1:] != owner[:-1])
-    starts = np.flatnonzero(new)
-    weight = np.diff(starts, append=len(flat))
-    copy = np.arange(len(flat)) - np.repeat(starts, weight)
-    members = np.where(copy == 0, flat, _mixed(flat ^ _mixed(copy.astype(np.uint64))))
-    first = bag_signatures(owner[starts], flat[starts], weight, len(lists), BANDS * BAND_SIZE).view(np.uint64)
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lists), 1))
-    for i in range(BAND_SIZE):
-        keys = _mixed(keys ^ first[:, i::BAND_SIZE])
-    bands = pa.ListArray.from_arrays(pa.array(np.arange(len(lists) + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64)))
-    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.array(members.view(np.int64))), bands
-
-
-def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``classes`` (node, class) after joining the classes of linked nodes. Each
-    step sends every class to its smallest neighbour, until no link is left."""
-    ends = classes.select(F.col("node").alias("a"), F.col("class").alias("x"))
-    edges = links.join(ends, "a").join(ends.toDF("b", "y"), "b").select("x", "y").where("x <> y")
-    edges = stored(edges.unionByName(edges.select(F.col("y").alias("x"), F.col("x").alias("y"))).distinct(), "class-links")
-    while not edges.isEmpty():
-        to = stored(edges.groupBy("x").agg(F.least("x", F.min("y")).alias("to")), "class-moves")
-        classes = stored(classes.join(to.withColumnRenamed("x", "class"), "class", "left")
-                                .select("node", F.coalesce("to", "class").alias("class")), "classes")
-        edges = stored(edges.join(to, "x").select("y", F.col("to").alias("x2")).join(to.toDF("y", "y2"), "y")
-                            .select(F.col("x2").alias("x"), F.col("y2").alias("y")).where("x <> y").distinct(), "class-links")
-    return classes
+    return owner, flat, new
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids, hashes, numbers of shingles and band keys of texts."""
+    for batch in batches:
+        for a, b in _in_parts(batch.column(2)):
+            ids, hashes, lists = (column[a:b] for column in batch.columns)
+            owner, flat, new = _sorted(lists)
+            starts = np.flatnonzero(new)
+            first = bag_signatures(owner[starts], flat[starts], np.diff(starts, append=len(flat)), len(lists), BANDS * BAND_SIZE).view(np.uint64)
+            keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lists), 1))
+            for i in range(BAND_SIZE):
+                keys = _mixed(keys ^ first[:, i::BAND_SIZE])
+            bands = pa.ListArray.from_arrays(pa.array(np.arange(len(lists) + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays([ids, hashes, lists.value_lengths(), bands], ["_id", "_hash", "size", "bands"])
+
+
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes and bags of texts: their shingles, with further copies of one told apart."""
+    for batch in batches:
+        for a, b in _in_parts(batch.column(1)):
+            hashes, lists = (column[a:b] for column in batch.columns)
+            owner, flat, new = _sorted(lists)
+            starts = np.flatnonzero(new)
+            copy = np.arange(len(flat)) - np.repeat(starts, np.diff(starts, append=len(flat)))
+            members = np.where(copy == 0, flat, _mixed(flat ^ _mixed(copy.astype(np.uint64))))
+            offsets = pa.array(np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]), pa.int32())
+            yield pa.RecordBatch.from_arrays([hashes, pa.ListArray.from_arrays(offsets, pa.array(members.view(np.int64)))], ["_hash", "bag"])
+
+
+def _rare_pairs(apart: DataFrame, bag: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts (node, class, size) that share one of their rarest shingles.
+
+    In any order of all shingles, two texts of the given similarity have a common one
+    among the first n - ceil(s n) + 1 of the longer text's n and the first
+    n - ceil(2 s n / (1 + s)) + 1 of the shorter's. Rare ones come first here, so that
+    texts which only share what most others have too don't meet.
+    """
+    shingles = apart.join(bag, "node").select("node", "class", "size", F.explode("bag").alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    ordered = stored(shingles.join(counts, "shingle").groupBy("node", "class", "size")
+                             .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("rare")), "rare-shingles")
+    first = lambda share: F.slice("rare", F.lit(1), (F.col("size") - F.ceil(F.lit(share) * F.col("size") - 1e-9) + 1).cast("int"))
+    met = lambda share, names: ordered.select("node", "class", "size", F.explode(first(share)).alias("r")).select("r.shingle", "node", "class", "size").toDF("shingle", *names)
+    longer, shorter = met(similarity, ("b", "y", "size_b")), met(2 * similarity / (1 + similarity), ("node", "class", "size"))
+    return longer.join(shorter, "shingle").where((F.col("class") != F.col("y")) & (F.col("size") <= F.col("size_b")) & (
+        F.col("size") >= F.lit(similarity) * F.col("size_b")))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -118,25 +136,31 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows are all marked alike. An empty table gives an empty result.
     """
     words = F.btrim(single_spaced(F.col("_text")))
-    hashed = stored(framed(docs, [], _id=id_col, _text=text_col).select("_id", F.sha2(words, 256).alias("_hash")), "text-hashes")
-    texts = (framed(docs, [], _text=text_col).select(words.alias("words")).withColumn("_hash", F.sha2("words", 256)))
     shingles = F.transform(F.array(F.split("words", " ")), lambda w: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE_WORDS, F.lit(0))),
         lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)])))[0]
-    nodes = stored(texts.groupBy("_hash").agg(F.any_value("words").alias("words"))
-                        .select("_hash", shingles.alias("shingles"))
-                        .mapInArrow(_bags, "_hash string, bag array<long>, bands array<long>")
-                        .withColumn("node", F.monotonically_increasing_id()), "shingle-bags")
-    bucketed = nodes.select("node", F.size("bag").alias("size"), F.explode("bands").alias("bucket"))
+    texts = framed(docs, [], _id=id_col, _text=text_col).select("_id", words.alias("words")).withColumn("_hash", F.sha2("words", 256))
+    id_type = texts.schema["_id"].dataType.simpleString()
+    hashed = stored(texts.select("_id", "_hash", shingles.alias("shingles")).mapInArrow(
+        _signed, f"_id {id_type}, _hash string, size int, bands array<long>"), "signed-texts")
+    nodes = stored(hashed.groupBy("_hash").agg(F.any_value("size").alias("size"), F.any_value("bands").alias("bands"))
+                         .withColumn("node", F.monotonically_increasing_id()), "different-texts")
+    bucketed = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     sizes = stored(bucketed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes")
     members = stored(bucketed.join(sizes, "bucket"), "bucket-members")
     central = stored(members.groupBy("node").agg(F.sum("n").alias("weight")), "central-texts")
     members = stored(members.join(central, "node").select("bucket", "node", "size", "weight"), "weighted-members")
-    classes, bag, compared, heads = nodes.select("node", F.col("node").alias("class")), nodes.select("node", "bag"), None, None
-    for turn in range(CENTRAL_ROUNDS + 1):
+    # Shingles are kept only of texts that share a bucket with another.
+    met = stored(nodes.join(central, "node").select("node", "_hash"), "texts-that-meet")
+    asked = membership(met.select("_hash"), FILTER_SLOTS)
+    if asked is not None:
+        bags = texts.where(asked(F.col("_hash"))).select("_hash", shingles.alias("shingles")).mapInArrow(_bags, "_hash string, bag array<long>")
+        bag = stored(bags.groupBy("_hash").agg(F.any_value("bag").alias("bag")).join(met, "_hash").select("node", "bag"), "shingle-bags")
+    classes, compared, heads = nodes.select("node", F.col("node").alias("class")), None, None
+    for turn in range(CENTRAL_ROUNDS + 1 if asked is not None else 0):
         # Buckets whose texts are all of one class are settled. In the others, all
         # texts meet the most central one, then the next; what is still apart
-        # after that is compared pair by pair, so that no link is lost.
+        # after that is compared where it shares a rare shingle, so that no link is lost.
         now = members.join(classes, "node")
         mixed = now.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
         now = stored(now.join(stored(mixed.select("bucket"), "mixed-buckets"), "bucket"), "mixed-members")
@@ -146,24 +170,27 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                  .select("bucket", F.col("h.node").alias("b"), F.col("h.class").alias("y"),
                                          F.col("h.size").alias("size_b")), "bucket-heads")
             heads = chosen.select("bucket", F.col("b").alias("node"))
+            met = now.join(chosen, "bucket").where((F.col("class") != F.col("y")) & (
+                F.least("size", "size_b") >= F.lit(similarity) * F.greatest("size", "size_b")))
         else:
-            chosen = now.select("bucket", F.col("node").alias("b"), F.col("class").alias("y"), F.col("size").alias("size_b"))
-        met = now.join(chosen, "bucket").where((F.col("class") != F.col("y")) & (
-            F.least("size", "size_b") >= F.lit(similarity) * F.greatest("size", "size_b")))
+            met = _rare_pairs(stored(now.select("node", "class", "size").distinct(), "texts-apart"), bag, similarity)
         pairs = met.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         compared = pairs if compared is None else compared.unionByName(pairs)
-        asked = membership(pairs.select(F.explode(F.array("a", "b"))), FILTER_SLOTS)
-        if asked is None:
+        some_asked = membership(pairs.select(F.explode(F.array("a", "b"))), FILTER_SLOTS)
+        if some_asked is None:
             continue
-        some = bag.where(asked(F.col("node")))
+        some = bag.where(some_asked(F.col("node")))
         common = F.size(F.array_intersect("bag_a", "bag_b"))
         links = (pairs.join(some.toDF("a", "bag_a"), "a").join(some.toDF("b", "bag_b"), "b")
                       .where(common >= F.lit(similarity) * (F.size("bag_a") + F.size("bag_b") - common)).select("a", "b"))
-        classes = _merged(classes, stored(links, "links"))
-    classed = stored(hashed.join(nodes.select("_hash", "node"), "_hash").join(classes, "node").select("_id", "class"), "classed")
+        ends = classes.select("node", "class")
+        joined = links.join(ends.toDF("a", "x"), "a").join(ends.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+        roots = components(stored(joined.distinct(), "class-links")).toDF("class", "root")
+        classes = stored(classes.join(roots, "class", "left").select("node", F.coalesce("root", "class").alias("class")), "classes")
+    classed = stored(hashed.select("_id", "_hash").join(nodes.select("_hash", "node"), "_hash").join(classes, "node").select("_id", "class"), "classed")
     named = stored(classed.groupBy("class").agg(F.min("_id").alias("class_id"), F.count(F.lit(1)).alias("class_size")), "class-names")
     return (classed.join(named, "class")
                    .select(F.col("_id").alias("doc_id"), "class_id", "class_size", F.col("_id").eqNullSafe(F.col("class_id")).alias("kept")))
