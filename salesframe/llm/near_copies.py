@@ -119,10 +119,15 @@ def _rare_pairs(apart: DataFrame, bag: DataFrame, similarity: float) -> DataFram
     ordered = stored(shingles.join(counts, "shingle").groupBy("node", "class", "size")
                              .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("rare")), "rare-shingles")
     first = lambda share: F.slice("rare", F.lit(1), (F.col("size") - F.ceil(F.lit(share) * F.col("size") - 1e-9) + 1).cast("int"))
-    met = lambda share, names: ordered.select("node", "class", "size", F.explode(first(share)).alias("r")).select("r.shingle", "node", "class", "size").toDF("shingle", *names)
-    longer, shorter = met(similarity, ("b", "y", "size_b")), met(2 * similarity / (1 + similarity), ("node", "class", "size"))
-    return longer.join(shorter, "shingle").where((F.col("class") != F.col("y")) & (F.col("size") <= F.col("size_b")) & (
-        F.col("size") >= F.lit(similarity) * F.col("size_b")))
+    met = lambda share, names: ordered.select("node", "class", "size", F.posexplode(first(share)).alias("place", "r")).select(
+        "r.shingle", "node", "class", "size", "place").toDF("shingle", *names)
+    longer = met(similarity, ("b", "y", "size_b", "place_b"))
+    shorter = met(2 * similarity / (1 + similarity), ("node", "class", "size", "place"))
+    # With both sizes known, the common shingle must come early enough in both for as many to follow as the similarity needs.
+    needed = F.ceil(F.lit(similarity / (1 + similarity)) * (F.col("size") + F.col("size_b")) - 1e-9)
+    return longer.join(shorter, "shingle").where(
+        (F.col("class") != F.col("y")) & (F.col("size") <= F.col("size_b")) & (F.col("size") >= F.lit(similarity) * F.col("size_b"))
+        & (F.col("place") <= F.col("size") - needed) & (F.col("place_b") <= F.col("size_b") - needed))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from salesframe.llm.near_copies import bag_signatures, drop_near_copies, near_copies
+from salesframe.llm.near_copies import _rare_pairs, bag_signatures, drop_near_copies, near_copies
 
 
 def bag(text):
@@ -64,3 +64,18 @@ def test_one_document_of_each_class_stays(spark):
     got = drop_near_copies(docs)
     assert got.columns == docs.columns and sorted(r["doc_id"] for r in got.collect()) == [1, 3]
     assert drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_texts_with_rare_shingles_in_common_meet(spark):
+    """Every pair of bags at the given similarity is found, whichever shingles are rare."""
+    rng = random.Random(11)
+    base = list(range(60))
+    bags = [[s if rng.random() > share else rng.randrange(10 ** 9) for s in base[:rng.randint(45, 60)]]
+            for share in (0.02, 0.05, 0.1, 0.15) for _ in range(30)]
+    bags = [list(dict.fromkeys(b)) for b in bags]
+    apart = spark.createDataFrame([(i, i, len(b)) for i, b in enumerate(bags)], "node long, class long, size int")
+    bag = spark.createDataFrame(list(enumerate(bags)), "node long, bag array<long>")
+    found = {frozenset((r.node, r.b)) for r in _rare_pairs(apart, bag, 0.8).select("node", "b").collect()}
+    alike = {frozenset((i, j)) for i in range(len(bags)) for j in range(i)
+             if len({*bags[i]} & {*bags[j]}) >= 0.8 * len({*bags[i]} | {*bags[j]})}
+    assert len(alike) > 100 and alike <= found
