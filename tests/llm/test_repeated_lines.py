@@ -34,3 +34,11 @@ def test_runs_match_a_plain_search(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_very_long_texts(spark):
+    # One text repeats a line of nine words 20,000 times; the other has as many lines of its own.
+    rows = [(1, "a b c d e f g h i\n" * 20_000), (2, "\n".join(f"line {i}" for i in range(20_000)))]
+    got = drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert got[1]["clean_text"] == rows[1][1]
+    assert 0 < got[0]["clean_text"].count("a") <= 6
