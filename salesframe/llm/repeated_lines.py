@@ -80,7 +80,8 @@ def drop_repeated_runs(docs: DataFrame, text_col: str = "text", id_col: str = "d
     copies like any other. A null text stays null, an empty table empty. A column of
     ``docs`` named like a result gives way to it.
     """
-    rows = stored(framed(docs, _id=id_col, _text=text_col).withColumn("_number", F.monotonically_increasing_id()), "line-texts")
+    rows = stored(framed(docs).withColumn("_number", F.monotonically_increasing_id()), "line-texts")
+    rows = rows.select("_row", "_number", F.col("_row").getField(id_col).alias("_id"), F.col("_row").getField(text_col).alias("_text"))
     doc = F.struct(F.col("_id").alias("id"), F.col("_number").alias("number")).alias("doc")
     line = lambda text, i: F.struct(i.alias("place"), F.regexp_count(text, F.lit(f"[^{SPACE_CLASS}]+")).alias("words"), F.xxhash64(text).alias("hash"))
     with_words = F.filter(F.transform(F.split("_text", "\n"), line), lambda found: found["words"] > 0)
