@@ -18,11 +18,11 @@ from pyspark.sql.types import StringType
 from salesframe.sources.tables import read_table
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
-_NAMING = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMING = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "select", "object"}
+RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "annotation", "select", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 PARAGRAPHS = {"p", "pre", "blockquote", "li", "dt", "dd", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "figcaption"}
 BLOCKS = PARAGRAPHS | {"html", "body", "div", "article", "main", "section", "ul", "ol", "dl", "table", "thead", "tbody",
@@ -35,19 +35,25 @@ CLUTTER_NAMES = {
     "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification", "pager",
     "pagination", "popup", "promo", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words that ids of clutter hold beside its name, as in "comments-list". An id with any other word
+# may come from a heading, as in "related-work", and says nothing.
+PLACE_NAMES = {"area", "bar", "block", "bottom", "box", "container", "content", "inner", "left", "links", "list", "main", "outer",
+               "primary", "right", "secondary", "section", "site", "top", "wrap", "wrapper"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’»)\]]*\Z")
 #: An opening tag ends these open elements, up to the nearest element that holds them.
 ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "clutter", "parts", "points", "chars", "linked", "holds_article")
+    __slots__ = ("tag", "parent", "clutter", "parts", "points", "chars", "linked", "holds_article", "says")
 
     def __init__(self, tag: str, parent: _Element | None, clutter: bool = False):
         self.tag, self.parent, self.clutter = tag, parent, clutter
         self.parts: list = []  # texts and elements in page order
         self.points = self.chars = self.linked = 0
-        self.holds_article = False
+        self.holds_article = self.says = False  # ``says``: holds a sentence outside clutter
 
 
 def _is_clutter(tag: str, attributes: str) -> bool:
@@ -56,7 +62,7 @@ def _is_clutter(tag: str, attributes: str) -> bool:
     if not attributes or tag in ("html", "body", "main"):
         return False
     names = CLUTTER_NAMES if tag != "article" else {"comment", "comments", "reply", "related", "sponsored"}
-    return bool(_names(attributes) & names) or bool(_HIDDEN.search(attributes))
+    return _is_named(tag, attributes, names) or bool(_HIDDEN.search(attributes))
 
 
 def _in_article(element: _Element | None) -> bool:
@@ -65,8 +71,13 @@ def _in_article(element: _Element | None) -> bool:
     return element is not None
 
 
-def _names(attributes: str) -> set[str]:
-    return {part.lower() for found in _NAMING.findall(attributes) for part in _NAME_PARTS.findall(" ".join(found))}
+def _is_named(tag: str, attributes: str, names: set[str]) -> bool:
+    """Whether a class or role has a word of ``names``, or an id such a word and otherwise only places."""
+    for attribute, *values in _NAMING.findall(attributes):
+        words = {part.lower() for part in _NAME_PARTS.findall(" ".join(values))}
+        if words & names and (attribute.lower() != "id" or (tag not in HEADINGS and words <= names | PLACE_NAMES)):
+            return True
+    return False
 
 
 def _parse(html: str) -> list[_Element]:
@@ -141,8 +152,10 @@ def _score(elements: list[_Element]) -> None:
                 parent.holds_article = True
         if element.clutter:
             element.points = element.chars = element.linked = 0
+            element.says = False
             continue
         texts = [part for part in element.parts if isinstance(part, str)]
+        element.says = element.says or any(_SENTENCE_END.search(text) for text in texts)
         earned = sum(1 + text.count(",") + min(len(text) / 100, 3) for text in texts if len(text) >= 25)
         if element.tag in PARAGRAPHS and parent:
             parent.points += earned + element.points
@@ -153,6 +166,7 @@ def _score(elements: list[_Element]) -> None:
         if parent:
             parent.chars += element.chars
             parent.linked += element.linked
+            parent.says = parent.says or (element.says and not _is_link_list(element))
 
 
 def _worth(element: _Element) -> float:
@@ -165,8 +179,8 @@ def _is_link_list(element: _Element) -> bool:
 
 def _holds_sentences(part: str | _Element) -> bool:
     if isinstance(part, str):
-        return len(part) >= 25
-    return not part.clutter and not _is_link_list(part) and part.chars - part.linked >= 25
+        return len(part) >= 25 or bool(_SENTENCE_END.search(part))
+    return not part.clutter and not _is_link_list(part) and (part.says or part.chars - part.linked >= 25)
 
 
 def _blocks(element: _Element, link_lists: bool = True) -> list[str]:

@@ -35,6 +35,21 @@ def test_an_article_in_several_elements_stays_whole(page):
     assert main_text(html.replace("{U}", links)) == "\n".join([LONG * 5] * 10 + ["bare", LONG, "short"])
 
 
+@pytest.mark.parametrize("body, kept", [
+    ('<h2 id="social-history">Social history</h2><p>{L}</p><h2 id="form">Form</h2>', ["Social history", LONG, "Form"]),
+    ('<section id="related-work"><p>{L}</p></section><div id="comments-list"><p>{L}</p></div>', [LONG]),
+    ("<p>Let <math><mi>x</mi><annotation>\\x</annotation></math> be a number.</p>", ["Let x be a number."]),
+])
+def test_names_from_headings_and_formulas_stay(body, kept):
+    body = body.replace("{L}", LONG)
+    assert main_text(f"<article><p>{LONG}</p>{body}</article>") == "\n".join([LONG, *kept])
+    assert main_text(f"{MENU}<div><p>{LONG}</p>{body}</div>{SIDE}") == "\n".join([LONG, *kept])
+
+
+def test_a_short_ending_stays():
+    assert main_text(f"<body>{MENU}<div><div><p>{LONG}</p><p>{LONG}</p></div><p>Short ending.</p></div>{SIDE}") == f"{LONG}\n{LONG}\nShort ending."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain, text", "<p>open < tag", "<!-- x", "<script>x", "</p></div>", MENU, "<div>" * 50_000 + "deep",
              "<p>" + "word " * 100_000, '<p title="a>b">c</p>']
