@@ -3,7 +3,8 @@
 Frequent phrases are mined in shards: a phrase with ``s`` occurrences in all texts
 of a language has, in some shard, at least the shard's share of ``s``. Each shard
 reports the phrases that reach its share; then all reported ones are counted in
-all texts.
+all texts. Words and pairs of words go first. Longer phrases are then looked for only where
+frequent pairs meet: far fewer places than those where pairs reach a shard's share.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from salesframe.llm.words import in_parts, words_of
 from salesframe.sources.tables import read_table
 
 LONGEST = 5
+SHORT = 2  # phrases of up to so many words are mined and counted before the others
 SUPPORT = 100
 LISTED = 2000
 CUTS = b".,;:!?\n\x0b\x0c\r"
@@ -75,10 +77,10 @@ def _spelled(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pa.chunked_array(spelled).unify_dictionaries().combine_chunks(), np.concatenate(piece)
 
 
-def shard_phrases(lang: str, texts: pa.Array, chosen: Callable) -> Iterator[tuple[Callable, np.ndarray, np.ndarray]]:
+def shard_phrases(lang: str, texts: pa.Array, chosen: Callable, longest: int = LONGEST) -> Iterator[tuple[Callable, np.ndarray, np.ndarray]]:
     """The chosen phrases of each length: a function that spells them, counts, hashes.
 
-    ``chosen(counts, hashes)`` says which of some different phrases to keep.
+    ``chosen(length, counts, hashes)`` says which of some different phrases to keep.
     Longer phrases are looked for only where both parts that are one word
     shorter were kept. First of all comes the empty phrase, which counts every word.
     """
@@ -88,9 +90,9 @@ def shard_phrases(lang: str, texts: pa.Array, chosen: Callable) -> Iterator[tupl
     yield lambda: pa.array([""], vocabulary.type), np.array([len(piece)]), start
     at, ends, hashes = spelled.indices.to_numpy(), np.arange(len(vocabulary), dtype=np.int32)[:, None], _mixed(start + word_hash)
     places = np.arange(len(piece), dtype=np.int32)
-    for length in range(1, LONGEST + 1):
+    for length in range(1, longest + 1):
         counts = np.bincount(at, minlength=len(ends))
-        kept = np.flatnonzero(chosen(counts, hashes))
+        kept = np.flatnonzero(chosen(length, counts, hashes))
         ends, hashes = ends[kept], hashes[kept]
 
         def spell(ends: np.ndarray = ends) -> pa.Array:
@@ -110,25 +112,49 @@ def shard_phrases(lang: str, texts: pa.Array, chosen: Callable) -> Iterator[tupl
         hashes = _mixed(hashes[left] + word_hash[ends[:, -1]])
 
 
-def _reported(totals: dict[str, int], support: int, shard_bytes: int):
-    """Hashes of the phrases that reach a shard's share of the support."""
+def _listed(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = hashes & np.uint64(8 * len(bits) - 1)
+    return bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
+def _bit_table(hashes: DataFrame) -> np.ndarray:
+    """A bit for each ``hash``, and for few others, in a table of bounded size."""
+    size = min(MOST_BITS, max(1024, 1 << (BITS_EACH * hashes.count()).bit_length()))
+    slot = F.col("hash").bitwiseAND(F.lit(size - 1))
+    table = (hashes.select(slot.alias("slot")).groupBy(F.expr("slot div 32").alias("place"))
+                   .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toArrow())
+    bits = np.zeros(size // 32, np.uint32)
+    bits[table["place"].to_numpy()] = table["bits"].to_numpy()
+    return bits.view(np.uint8)
+
+
+def _reported(totals: dict[str, int], support: int, shard_bytes: int, shortest: int, longest: int, frequent: np.ndarray | None = None):
+    """Hashes of the phrases of ``shortest`` to ``longest`` words that reach a shard's
+    share of the support. Shorter ones must be in the table ``frequent``."""
     def reported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _shards(batches, shard_bytes):
             share = support * (pc.sum(pc.binary_length(texts)).as_py() or 0) / max(totals[lang], 1) * (1 - 1e-9)
-            for *_, hashes in shard_phrases(lang, texts, lambda counts, hashes: counts >= share):
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
+            chosen = lambda length, counts, hashes: counts >= share if length >= shortest else _listed(frequent, hashes)
+            for length, (*_, hashes) in enumerate(shard_phrases(lang, texts, chosen, longest)):
+                if length >= shortest:
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
     return reported
 
 
+def _summed(bits: np.ndarray, shard_bytes: int):
+    """Hashes and counts of the short phrases in the bit table."""
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in _shards(batches, shard_bytes):
+            for _, counts, hashes in shard_phrases(lang, texts, lambda length, counts, hashes: _listed(bits, hashes), SHORT):
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts, pa.int64())], ["hash", "a"])
+    return summed
+
+
 def _counted(bits: np.ndarray, shard_bytes: int):
     """Counts of the phrases in the bit table, and of all words."""
-    def listed(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        slot = hashes & np.uint64(8 * len(bits) - 1)
-        return bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
-
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _shards(batches, shard_bytes):
-            for spell, counts, _ in shard_phrases(lang, texts, listed):
+            for spell, counts, _ in shard_phrases(lang, texts, lambda length, counts, hashes: _listed(bits, hashes)):
                 found = pa.table([pa.repeat(pa.scalar(lang), len(counts)), spell().cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "a"])
                 yield from found.to_batches(max_chunksize=SENT_ROWS)
     return counted
@@ -139,14 +165,11 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     occurrences: ``lang``, ``phrase``, ``a``; and an empty phrase with the number of all words."""
     texts = framed(docs, [], lang=lang_col, text=text_col).select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     totals = dict(texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect())
-    reported = stored(texts.mapInArrow(_reported(totals, support, shard_bytes), "hash long").distinct(), "reported-phrases")
-    size = min(MOST_BITS, max(1024, 1 << (BITS_EACH * reported.count()).bit_length()))
-    slot = F.col("hash").bitwiseAND(F.lit(size - 1))
-    table = (reported.select(slot.alias("slot")).groupBy(F.expr("slot div 32").alias("place"))
-                     .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toArrow())
-    bits = np.zeros(size // 32, np.uint32)
-    bits[table["place"].to_numpy()] = table["bits"].to_numpy()
-    counted = texts.mapInArrow(_counted(bits.view(np.uint8), shard_bytes), "lang string, phrase string, a long")
+    mined = lambda *lengths: stored(texts.mapInArrow(_reported(totals, support, shard_bytes, *lengths), "hash long").distinct(), "reported-phrases")
+    sums = texts.mapInArrow(_summed(_bit_table(mined(1, SHORT)), shard_bytes), "hash long, a long").groupBy("hash").agg(F.sum("a").alias("a"))
+    short = stored(sums.where(F.col("a") >= support).select("hash"), "frequent-short-phrases")
+    longer = mined(SHORT + 1, LONGEST, _bit_table(short))
+    counted = texts.mapInArrow(_counted(_bit_table(short.unionByName(longer)), shard_bytes), "lang string, phrase string, a long")
     return stored(counted.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where((F.col("a") >= support) | (F.col("phrase") == "")), "frequent-phrases")
 
 
