@@ -1,10 +1,9 @@
 """Collocations: phrases whose words stand together more often than by chance.
 
-Frequent phrases are mined in shards: a phrase with ``s`` occurrences in all texts
-of a language has, in some shard, at least the shard's share of ``s``. Each shard
-reports the phrases that reach its share; then all reported ones are counted in
-all texts. Words and pairs of words go first. Longer phrases are then looked for only where
-frequent pairs meet: far fewer places than those where pairs reach a shard's share.
+Most different phrases are rare, so the texts are read twice. First every occurrence
+of a phrase is counted in a slot of a large table, chosen by the phrase's hash. The
+table is dealt over many tasks, and an occurrence takes two to four bytes on its way there.
+A phrase in a slot that stays below the support is rare. The others are then spelled and counted.
 """
 
 from __future__ import annotations
@@ -24,14 +23,13 @@ from salesframe.llm.words import in_parts, words_of
 from salesframe.sources.tables import read_table
 
 LONGEST = 5
-SHORT = 2  # phrases of up to so many words are mined and counted before the others
 SUPPORT = 100
 LISTED = 2000
 CUTS = b".,;:!?\n\x0b\x0c\r"
 SHARD_BYTES = 32 << 20
-# Bits per reported phrase in the table that the second pass tests phrases
-# with, and its largest size. A fuller table lets more phrases be counted than needed.
-BITS_EACH, MOST_BITS = 32, 1 << 27
+# Bytes of text for each slot of the table, its least and largest size, and its parts.
+# A fuller table lets more phrases be spelled than needed.
+SLOT_BYTES, LEAST_SLOTS, MOST_SLOTS, PARTS = 16, 1 << 16, 1 << 30, 1 << 10
 SENT_ROWS = 1 << 14  # phrases handed over at a time
 
 
@@ -117,37 +115,61 @@ def _listed(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def _bit_table(hashes: DataFrame) -> np.ndarray:
-    """A bit for each ``hash``, and for few others, in a table of bounded size."""
-    size = min(MOST_BITS, max(1024, 1 << (BITS_EACH * hashes.count()).bit_length()))
-    slot = F.col("hash").bitwiseAND(F.lit(size - 1))
-    table = (hashes.select(slot.alias("slot")).groupBy(F.expr("slot div 32").alias("place"))
-                   .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toArrow())
-    bits = np.zeros(size // 32, np.uint32)
-    bits[table["place"].to_numpy()] = table["bits"].to_numpy()
-    return bits.view(np.uint8)
-
-
-def _reported(totals: dict[str, int], support: int, shard_bytes: int, shortest: int, longest: int, frequent: np.ndarray | None = None):
-    """Hashes of the phrases of ``shortest`` to ``longest`` words that reach a shard's
-    share of the support. Shorter ones must be in the table ``frequent``."""
-    def reported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, texts in _shards(batches, shard_bytes):
-            share = support * (pc.sum(pc.binary_length(texts)).as_py() or 0) / max(totals[lang], 1) * (1 - 1e-9)
-            chosen = lambda length, counts, hashes: counts >= share if length >= shortest else _listed(frequent, hashes)
-            for length, (*_, hashes) in enumerate(shard_phrases(lang, texts, chosen, longest)):
-                if length >= shortest:
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
-    return reported
-
-
-def _summed(bits: np.ndarray, shard_bytes: int):
-    """Hashes and counts of the short phrases in the bit table."""
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def occurrence_hashes(lang: str, texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each length, the hashes of all phrases as often as they occur."""
+    spelled, piece = _spelled(texts)
+    words = _hashes(pc.utf8_rtrim(spelled.dictionary, " "))[spelled.indices.to_numpy()]
+    places, hashes = np.arange(len(piece)), _mixed(_mixed(_hashes(pa.array([lang]))) + words)
+    yield hashes
+    for length in range(1, LONGEST):
+        longer = places[:np.searchsorted(places, len(piece) - length)]
+        inside = piece[longer] == piece[longer + length]
+        places, hashes = longer[inside], hashes[:len(longer)][inside]
+        hashes = _mixed(hashes + words[places + length])
+        yield hashes
+
+
+def _slots_hit(slots: int, support: int, shard_bytes: int):
+    """The slots of all occurrences, by part of the table. More than ``support`` of
+    one shard in one slot tell nothing more."""
+    size = slots // PARTS
+
+    def hit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _shards(batches, shard_bytes):
-            for _, counts, hashes in shard_phrases(lang, texts, lambda length, counts, hashes: _listed(bits, hashes), SHORT):
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts, pa.int64())], ["hash", "a"])
-    return summed
+            found = np.concatenate([(h & np.uint64(slots - 1)).astype(np.uint32) for h in occurrence_hashes(lang, texts)])
+            found.sort()
+            needed = np.ones(len(found), bool)
+            needed[support:] = found[support:] != found[:-support]
+            found = found[needed]
+            ends = np.searchsorted(found, np.arange(PARTS + 1, dtype=np.int64) * size)
+            inside = (found & np.uint32(size - 1)).astype(_slot_type(size))
+            parts = np.flatnonzero(np.diff(ends))
+            for some in np.array_split(parts, 8):
+                yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([inside[ends[i]:ends[i + 1]].tobytes() for i in some], pa.binary())], ["part", "hits"])
+    return hit
+
+
+def _slot_type(size: int) -> type:
+    return np.uint16 if size <= 1 << 16 else np.uint32
+
+
+def _full_slots(texts: DataFrame, support: int, shard_bytes: int) -> np.ndarray:
+    """A bit for each slot, set if phrases occur in it ``support`` times or more."""
+    length = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slots = min(MOST_SLOTS, max(LEAST_SLOTS, 1 << (length // SLOT_BYTES).bit_length()))
+    size = slots // PARTS
+
+    def full(part: pa.Table) -> pa.Table:
+        counts = np.zeros(size, np.int64)
+        for hits in part["hits"]:
+            counts += np.bincount(np.frombuffer(hits.as_buffer(), _slot_type(size)), minlength=size)
+        return pa.table([part["part"][:1], pa.array([np.packbits(counts >= support, bitorder="little").tobytes()], pa.binary())], ["part", "bits"])
+
+    hits = texts.mapInArrow(_slots_hit(slots, support, shard_bytes), "part int, hits binary")
+    bits = np.zeros((PARTS, size // 8), np.uint8)
+    for row in hits.groupBy("part").applyInArrow(full, "part int, bits binary").collect():
+        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
 
 
 def _counted(bits: np.ndarray, shard_bytes: int):
@@ -164,12 +186,7 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     """Each language's phrases of one to five words with ``support`` or more
     occurrences: ``lang``, ``phrase``, ``a``; and an empty phrase with the number of all words."""
     texts = framed(docs, [], lang=lang_col, text=text_col).select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    totals = dict(texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect())
-    mined = lambda *lengths: stored(texts.mapInArrow(_reported(totals, support, shard_bytes, *lengths), "hash long").distinct(), "reported-phrases")
-    sums = texts.mapInArrow(_summed(_bit_table(mined(1, SHORT)), shard_bytes), "hash long, a long").groupBy("hash").agg(F.sum("a").alias("a"))
-    short = stored(sums.where(F.col("a") >= support).select("hash"), "frequent-short-phrases")
-    longer = mined(SHORT + 1, LONGEST, _bit_table(short))
-    counted = texts.mapInArrow(_counted(_bit_table(short.unionByName(longer)), shard_bytes), "lang string, phrase string, a long")
+    counted = texts.mapInArrow(_counted(_full_slots(texts, support, shard_bytes), shard_bytes), "lang string, phrase string, a long")
     return stored(counted.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where((F.col("a") >= support) | (F.col("phrase") == "")), "frequent-phrases")
 
 

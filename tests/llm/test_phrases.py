@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from salesframe.llm.phrases import collocations
+from salesframe.llm.phrases import _counted, _full_slots, collocations
 
 
 def plain_collocations(docs, support, listed):
@@ -59,3 +59,12 @@ def test_phrases_match_a_plain_version(spark, shard_bytes, listed):
 
 def test_no_phrases(spark):
     assert found(spark, []) == found(spark, [(None, None)]) == found(spark, [("en", "some words")]) == []
+
+
+def test_rare_phrases_are_not_spelled_however_small_the_shards(spark):
+    """Many words that occur once or twice, made up for the test, beside one frequent phrase."""
+    docs = [("en", f"new york w{i} v{i} u{i % 1500}") for i in range(3000)]
+    texts = spark.createDataFrame(docs, "lang string, text string").repartition(3)
+    spelled = texts.mapInArrow(_counted(_full_slots(texts, 100, 500), 500), "lang string, phrase string, a long")
+    assert {r.phrase for r in spelled.select("phrase").distinct().collect()} - {""} >= {"new", "york", "new york"}
+    assert spelled.select("phrase").distinct().count() < 100
