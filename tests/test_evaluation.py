@@ -51,3 +51,10 @@ def test_nwrmsle_example(spark):
 def test_evaluation_queries_match_reference_sql(spark, sf0001, name):
     run = getattr(evaluation, f"run_{name}")
     assert_same_rows(run(spark, sf0001), sf0001, getattr(evaluation_sql, f"{name.upper()}_SQL"))
+
+
+def test_constant_columns_keep_scale_one_over_many_tasks(spark):
+    df = spark.range(1000).selectExpr("0.1D as c", "if(id % 2 = 0, null, cast(id as double) + 1e6) as v", "cast(null as double) as n").repartition(7)
+    fit = {r.feature: r for r in standardize_fit(df, ["c", "v", "n"]).collect()}
+    assert (fit["c"].mean, fit["c"].scale) == (0.1, 1.0) and (fit["n"].mean, fit["n"].scale) == (None, 1.0)
+    assert fit["v"].mean == pytest.approx(1e6 + 500) and fit["v"].scale == pytest.approx((4 * (500 ** 2 - 1) / 12) ** 0.5)
