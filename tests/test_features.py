@@ -98,3 +98,11 @@ def test_shifted_and_item_values_worked_by_hand(spark):
     assert [own[1][n] for n in names] == pytest.approx([2, 2, 1, 3, 0.5, 3 + 0.9 + 2 * 0.81, 3])
     item = feat.window_features(panel.rolled_days(series, ["item_nbr"]), ["item_nbr"], [CUT.isoformat()], "rich").first()
     assert [item[n] for n in names] == pytest.approx([7 / 3, 2, 1, 4, 1, 4 + 0.9 + 2 * 0.81, 13 / 3])
+
+
+def test_features_are_measured_after_the_last_move(spark, sf0001):
+    """Days of sales move between tasks, never the hundreds of features made from them."""
+    t = feat.Tables(spark, sf0001)
+    wide = feat.hierarchical_features(t.daily_sales, t.forecast_requests, t.item_catalog, t.stores, ["2017-06-14"], targets=True)
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.find("MapInArrow") < plan.index("Exchange")
