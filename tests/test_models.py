@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from salesframe.operators import boosting
 from salesframe.operators.boosting import BoostingSettings, best_splits, fit_boosted_trees, level_sums, nodes_reached
 from salesframe.operators.least_squares import fit_least_squares
 from salesframe.plans import features as feat
@@ -121,3 +122,22 @@ def test_split_counts_shared_target_days_and_series(spark):
     assert rows["boosted_b", "2017-07-05"].overlap_days == 2 and rows["boosted_a", "2017-07-26"].overlap_days == 0
     assert rows["hierarchical", "2017-08-16"].series == 2 and rows["boosted_a", "2017-08-16"].series == 1
     assert str(rows["boosted_a", "2017-05-31"].last_target) == "2017-06-15"
+
+
+def test_only_the_lighter_side_of_a_split_is_summed(spark, monkeypatch):
+    # One row in ten is on the right of the best split, so the second level needs a tenth of the rows.
+    rows = [([float(i % 10 == 0), float(i % 7)], [float(i % 10 == 0) * 9 + i % 7], 1.0, False) for i in range(700)]
+    x, y = (np.array([r[k] for r in rows]) for k in (0, 1))
+    edges = np.sort(np.tile(np.arange(63.0), (2, 1)))
+    block, summed = (boosting.binned(x, edges), y.T, np.ones(700), np.arange(700) % 7 == 6), []
+    counted = boosting.level_sums
+
+    def level_sums(bins, left, weight, node, nodes):
+        summed.append(int((node < nodes).sum()))
+        return counted(bins, left, weight, node, nodes)
+
+    monkeypatch.setattr(boosting, "level_sums", level_sums)
+    model = boosting._boosted(boosting.TaskBlocks([block]), edges, np.zeros(1), BoostingSettings(1, 2, 1.0, least_weight=5))
+    assert summed[:2] == [600, 60]
+    learned = ~block[3]
+    assert np.average((model.predict(x[learned]) - y[learned]) ** 2) < y[learned].var() / 4
