@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from salesframe.llm.tokens import tokenizer_file
+from salesframe.llm.tokens import parts_of, tokenizer_file
 from salesframe.sources.tables import read_table
 
 MARKER = "▁"
 BYTE_PENALTY = 10.0  # below the lowest score of a piece, for each sign written as bytes
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 18
+PART_BYTES, PART_IDS = 1 << 20, 1 << 18  # of texts and of ids handled at a time, a longer one alone; bounds a task's memory
 CUT = "\x01"
 
 
@@ -215,11 +216,11 @@ def piece_columns(spark: SparkSession, model_path: str) -> tuple[Callable[[Colum
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([coder.value.encode(texts[i:i + 2000]) for i in range(0, max(1, len(texts)), 2000)])
+        return pa.concat_arrays([coder.value.encode(part) for part in parts_of(texts, pc.binary_length(texts), PART_BYTES)])
 
     @F.arrow_udf(StringType())
     def decode(ids: pa.Array) -> pa.Array:
-        return coder.value.decode(ids)
+        return pa.concat_arrays([coder.value.decode(part) for part in parts_of(ids, pc.list_value_length(ids), PART_IDS)])
 
     return encode, decode
 

@@ -108,6 +108,13 @@ def text_encoder(vocabulary: bytes) -> TextEncoder:
     return TextEncoder(vocabulary)
 
 
+def parts_of(rows: pa.Array, sizes: pa.Array, most: int) -> list[pa.Array]:
+    """``rows`` in parts of about ``most`` in all, by the ``sizes`` of the rows; at least one part."""
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // most)) + 1).tolist(), len(rows)]
+    return [rows[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
+
 def _per_text(spark: SparkSession, tokenizer: str, returns: str, result) -> callable:
     with open(tokenizer, "rb") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())  # one file of fixed size
@@ -115,9 +122,7 @@ def _per_text(spark: SparkSession, tokenizer: str, returns: str, result) -> call
     @F.arrow_udf(returns)
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = text_encoder(vocabulary.value)
-        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-        cuts = [0, *(np.flatnonzero(np.diff(ends // PART_BYTES)) + 1).tolist(), len(texts)]
-        return pa.concat_arrays([result(encoder.encode(texts[a:b])) for a, b in zip(cuts[:-1], cuts[1:])])
+        return pa.concat_arrays([result(encoder.encode(part)) for part in parts_of(texts, pc.binary_length(texts), PART_BYTES)])
 
     return encoded
 

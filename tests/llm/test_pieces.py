@@ -2,6 +2,7 @@
 
 import random
 import struct
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,17 @@ def test_round_trips(spark, coder):
     assert docs.limit(0).select(decode(encode("text"))).count() == 0
 
 
+def test_memory_does_not_grow_with_a_column(spark):
+    encode, decode = piece_columns(spark, MODEL)
+    texts = pa.array(["some words that come again " * 40] * 8000)
+    ids = encode.func(texts)
+    tracemalloc.start()
+    assert decode.func(ids).equals(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6  # whole columns of this size took several times as much
+
+
 def test_stored_documents(spark, odd):
     rows = run_piece_ids(spark, odd)
     assert rows.count() == rows.where("restored and n_pieces = size(piece_ids)").count() == spark.read.parquet(
