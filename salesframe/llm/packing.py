@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
-from pyspark.sql.types import LongType
 
 from salesframe.llm.frames import framed, stored, unframed
-from salesframe.llm.tokens import token_ids, tokenizer_file
+from salesframe.llm.tokens import PART_BYTES, parts_of, text_encoder, tokenizer_file
 from salesframe.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -123,32 +125,44 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = SEQUENCE
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                 capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+                 capacity: int = SEQUENCE_TOKENS, checksums: bool = False) -> DataFrame:
     """Each document's token ids and a closing id 0, in pieces that fit a sequence.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``.
     Only documents that are too long are cut, and only their first piece can be
-    shorter than a sequence. A null text is an empty one.
+    shorter than a sequence. A null text is an empty one. With ``checksums``, the
+    ids stay in their task and ``ids_crc32`` takes their place: the CRC-32 of
+    them as little-endian unsigned 32-bit numbers.
     """
-    ids = F.concat(token_ids(docs.sparkSession, F.col(text_col), tokenizer), F.array(F.lit(END_OF_TEXT)))
-    return (docs.select(F.col(id_col).alias("doc_id"), ids.alias("_ids"))
-            .withColumn("_first", F.expr(f"(size(_ids) - 1) % {capacity} + 1"))
-            .select("doc_id", "_ids", "_first", F.posexplode(F.expr(
-                f"sequence(_first - {capacity}, size(_ids) - {capacity}, {capacity})")).alias("piece", "_start"))
-            .withColumn("start", F.greatest("_start", F.lit(0)).cast("long"))
-            .select("doc_id", "piece", "start", (F.col("_start") + capacity - F.col("start")).alias("length"),
-                    F.expr(f"slice(_ids, start + 1, _start + {capacity} - start)").alias("ids")))
-
-
-@F.arrow_udf(LongType())
-def ids_checksum(ids: pa.Array) -> pa.Array:
-    """CRC-32 of each list of ids, written as little-endian unsigned 32-bit numbers."""
-    numbers, ends = ids.values.to_numpy(zero_copy_only=False).astype("<u4"), ids.offsets.to_numpy()
-    return pa.array([zlib.crc32(numbers[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+    with open(tokenizer, "rb") as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())  # one file of fixed size
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    names = ["doc_id", "piece", "start", "length", "ids_crc32" if checksums else "ids"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(vocabulary.value)
+        for part in (part for batch in batches for part in parts_of(batch, pc.binary_length(batch["text"]), PART_BYTES)):
+            found = encoder.encode(part["text"])
+            ids = np.insert(found.values.to_numpy(), found.offsets.to_numpy()[1:], END_OF_TEXT)
+            sizes = np.diff(found.offsets.to_numpy()).astype(np.int64) + 1
+            counts = -(-sizes // capacity)
+            row = np.repeat(np.arange(len(sizes)), counts)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            first = ((sizes - 1) % capacity + 1)[row]
+            length = np.where(piece > 0, capacity, first)
+            ends = np.concatenate([[0], np.cumsum(length)])
+            if checksums:
+                last = pa.array([zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+            else:
+                last = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+            start = np.where(piece > 0, first + (piece - 1) * capacity, 0)
+            yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), last], names)
+
+    return texts.mapInArrow(cut, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, "
+                                 + ("ids_crc32 long" if checksums else "ids array<int>"))
 
 
 def run_packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Places of all documents in training sequences, with a checksum of each piece's ids."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    pieces = token_pieces(docs, tokenizer or tokenizer_file())
-    return pack(pieces.withColumn("ids_crc32", ids_checksum("ids")).drop("ids"))
+    return pack(token_pieces(docs, tokenizer or tokenizer_file(), checksums=True))
