@@ -141,3 +141,16 @@ def test_only_the_lighter_side_of_a_split_is_summed(spark, monkeypatch):
     assert summed[:2] == [600, 60]
     learned = ~block[3]
     assert np.average((model.predict(x[learned]) - y[learned]) ** 2) < y[learned].var() / 4
+
+
+def test_features_of_few_values_are_summed_together(monkeypatch):
+    rng = np.random.default_rng(5)
+    bins = np.concatenate([rng.integers(0, 2, (10, 9000)), rng.integers(0, 60, (2, 9000))]).astype(np.uint8)
+    left, weight, node = rng.normal(size=(2, 9000)), rng.choice([1, 1.25], 9000), rng.integers(0, 3, (2, 9000))
+    counted, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: counted.append(given) or bincount(*given))
+    sums = level_sums(bins, left, weight, node, 2)
+    assert len(counted) <= 2 * 2 * 3  # targets, sums, groups of features
+    for t, n, f, b in ((0, 0, 3, 1), (1, 1, 9, 0), (0, 1, 10, 42), (1, 0, 11, 7)):
+        own = (node[t] == n) & (bins[f] == b)
+        assert np.allclose(sums[:, t, n, f, b], [(left[t] * weight)[own].sum(), weight[own].sum()], atol=1e-3)
