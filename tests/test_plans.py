@@ -1,8 +1,12 @@
 """Plan shape: no Python UDFs or cartesian products, one scan per table
-whatever the number of cutoffs, filters pushed into the scans."""
+whatever the number of cutoffs, filters pushed into the scans, tasks of bounded size."""
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from salesframe.operators.joins import spread
 from salesframe.plans import features as feat
 from salesframe.plans import labels
 from salesframe.sources.tables import Tables
@@ -29,3 +33,17 @@ def test_feature_plan_scans_once_for_many_cutoffs(spark, sf0001):
     many = plan_text(feat.basic_features(t.daily_sales, t.forecast_requests, feat.BASIC_CUTOFFS))
     assert one.count("FileScan parquet") == many.count("FileScan parquet")
     assert "CartesianProduct" not in many and "EvalPython" not in many
+
+
+def test_a_task_groups_a_bounded_number_of_rows(spark):
+    rows = spark.range(1000).withColumn("key", F.col("id") % 100)
+    assert spread(rows, ["key"], rows, task_rows=20).rdd.getNumPartitions() == 50
+    assert spread(rows, ["key"], rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("job", [
+    feat.run_training_matrix_boosted,
+])
+def test_grouping_tasks_are_sized_by_rows(spark, sf0001, job):
+    # Otherwise they are sized by compressed bytes, and a task's memory grows with the table.
+    assert "REPARTITION_BY_NUM" in plan_text(job(spark, sf0001))
