@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.functions.scalars import prefix_text, row_key, shift_months
-from salesframe.operators.joins import broadcast_if_small, not_in_subquery
+from salesframe.operators.joins import broadcast_if_small, not_in_subquery, spread
 from salesframe.session import scratch_path
 from salesframe.sources.tables import Tables
 
@@ -316,12 +316,11 @@ def order_product_totals(t: Tables, cutoff=DEFAULT_CUTOFF, floor=HISTORY_FLOOR)
     """Deny-list extract: charge and quantity per customer, order, invoice
     time, product group and line, for the cohort up to ``cutoff``.
 
-    Sums are taken before the cohort filter, so rows reach the shuffle
-    partially aggregated; NULL-only sums stay NULL.
+    Sums are taken before the cohort filter; NULL-only sums stay NULL.
     """
     items = eligible_lines(t.order_lines, t.order_headers, t.product_catalog, t.product_line_lists,
                            upto=cutoff, floor=floor, list_name="deny")
-    sums = (items.groupBy("doctor_id", "order_id", "date_invoiced", "pf_product_group", "pf_product_line")
+    sums = (spread(items, ["order_id"], t.order_lines).groupBy("doctor_id", "order_id", "date_invoiced", "pf_product_group", "pf_product_line")
                  .agg(F.sum("total_charge").alias("total_charge"),
                       F.sum("quantity").alias("total_quantity")))
     cohort = active_cohort(t.accounts, t.order_headers, cutoff, floor)

@@ -43,6 +43,7 @@ def test_a_task_groups_a_bounded_number_of_rows(spark):
 
 @pytest.mark.parametrize("job", [
     feat.run_training_matrix_boosted,
+    labels.run_order_product_totals,
 ])
 def test_grouping_tasks_are_sized_by_rows(spark, sf0001, job):
     # Otherwise they are sized by compressed bytes, and a task's memory grows with the table.
