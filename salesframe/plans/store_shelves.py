@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.functions.scalars import log_sales
+from salesframe.operators.joins import spread
 from salesframe.plans.panel import SERIES
 from salesframe.sources.tables import Tables
 
@@ -18,7 +19,7 @@ def promotion_uplift(daily_sales: DataFrame, item_catalog: DataFrame) -> DataFra
     unknown. Items that the catalog lacks share a row without a family.
     """
     # Partitioned by series, rows are told apart and grouped without another shuffle.
-    rows = daily_sales.where("onpromotion is not null").repartition(*SERIES).distinct()
+    rows = spread(daily_sales.where("onpromotion is not null"), SERIES, daily_sales).distinct()
     value = log_sales("unit_sales")
     promoted, other = F.when(F.col("onpromotion"), value), F.when(~F.col("onpromotion"), value)
     weekdays = rows.groupBy(*SERIES, F.weekday("date")).agg(
@@ -36,7 +37,7 @@ def suspected_stockouts(daily_sales: DataFrame, expected: float = 7) -> DataFram
     A store is open on the days on which it sold anything. These are numbered per store, so
     that a gap is a jump between two sales' numbers and no day without a sale needs a row.
     """
-    sold = (daily_sales.where("unit_sales > 0").repartition(*SERIES).distinct()
+    sold = (spread(daily_sales.where("unit_sales > 0"), SERIES, daily_sales).distinct()
             .groupBy(*SERIES, "date").agg(F.sum("unit_sales").alias("units")))
     store = Window.partitionBy("store_nbr")
     in_order = store.orderBy("date")
@@ -45,7 +46,7 @@ def suspected_stockouts(daily_sales: DataFrame, expected: float = 7) -> DataFram
         F.lead("date").over(in_order).alias("day_after"), F.count(F.lit(1)).over(store).alias("last"), F.max("date").over(store).alias("last_date"))
     item = Window.partitionBy(*SERIES)
     following = item.orderBy("day")
-    days = sold.join(open_days, ["store_nbr", "date"]).select(
+    days = spread(sold.join(open_days, ["store_nbr", "date"]), SERIES, daily_sales).select(
         *SERIES, "day_after", "last_date", (F.col("last") - F.min("day").over(item) + 1).alias("n"), F.count(F.lit(1)).over(item).alias("s"),
         F.sum("units").over(item).alias("units"), (F.coalesce(F.lead("day").over(following), F.col("last") + 1) - F.col("day") - 1).cast("int").alias("open_days"),
         F.lead("day_before").over(following).alias("until"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesframe.operators.joins import spread
 from salesframe.plans import features as feat
-from salesframe.plans import labels, order_history
+from salesframe.plans import labels, order_history, store_shelves
 from salesframe.sources.tables import Tables
 
 
@@ -45,6 +45,7 @@ def test_a_task_groups_a_bounded_number_of_rows(spark):
     feat.run_training_matrix_boosted,
     labels.run_order_product_totals,
     order_history.run_customer_product_history,
+    store_shelves.run_suspected_stockouts,
 ])
 def test_grouping_tasks_are_sized_by_rows(spark, sf0001, job):
     # Otherwise they are sized by compressed bytes, and a task's memory grows with the table.
