@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesframe.operators.joins import broadcast_if_small
 from salesframe.operators.ranking import total_before
 
 
@@ -26,13 +27,14 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str,
     counts = (values.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).cast("double").alias("_v"))
                     .agg(F.count(F.lit(1)).alias("_count")))
     ranked = total_before(counts, groups + ["_v"], "_count")
-    spans = ranked.groupBy(*groups).agg(F.min("_before").alias("_first"), F.sum("_count").alias("n"))
+    # Stored to be counted: joined without a shuffle, a group with most of the values isn't one task's.
+    spans = ranked.groupBy(*groups).agg(F.min("_before").alias("_first"), F.sum("_count").alias("n")).checkpoint()
     # The positions each quantile lies between, and the values that cover them.
     ends = F.flatten(F.array(*[F.transform(F.array(F.floor(F.lit(float(p)) * (F.col("n") - 1)), F.ceil(F.lit(float(p)) * (F.col("n") - 1))),
                                            lambda at, high: F.struct(F.lit(i).alias("quantile"), high.alias("high"), at.alias("at"))) for i, p in enumerate(probs)]))
     place = F.col("_before") - F.col("_first")
     held = F.filter(ends, lambda end: (end["at"] >= place) & (end["at"] < place + F.col("_count")))
-    found = ranked.join(spans, groups).select(*groups, "n", "_v", F.inline(held))
+    found = ranked.join(broadcast_if_small(spans), groups).select(*groups, "n", "_v", F.inline(held))
     picked = lambda i, high: F.max(F.when((F.col("quantile") == i) & (F.col("high") == high), F.col("_v")))
     wide = found.groupBy(*groups, "n").agg(*[picked(i, high).alias(f"_{i}_{high}") for i in range(len(probs)) for high in (0, 1)])
     part = lambda p: F.lit(float(p)) * (F.col("n") - 1) - F.floor(F.lit(float(p)) * (F.col("n") - 1))

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salesframe.operators.stats import equal_width_histogram, exact_quantiles
 from salesframe.plans import profiling, profiling_sql
@@ -66,3 +67,15 @@ def test_histogram_bins_hold_what_their_bounds_say(spark):
     rows = equal_width_histogram(spark.createDataFrame([(v,) for v in values], "v double"), "v", 50).collect()
     for r in rows:
         assert r["count"] == sum(r.lower <= v and (v < r.upper or r.bin == 50) for v in values)
+
+
+def test_quantiles_of_a_large_group_are_not_left_to_one_task(spark):
+    values = spark.range(3000).select(F.when(F.col("id") % 100 == 0, "small").otherwise("large").alias("g"), F.col("id").cast("double").alias("v"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = exact_quantiles(values, ["g"], "v", [0.5])
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {r.g: r.q0 for r in found.collect()} == {"small": 1450.0, "large": 1500.0}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
