@@ -1,6 +1,7 @@
 """Boosted trees and least squares: early stopping, importance, spreading over tasks, odd inputs."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -154,3 +155,14 @@ def test_features_of_few_values_are_summed_together(monkeypatch):
     for t, n, f, b in ((0, 0, 3, 1), (1, 1, 9, 0), (0, 1, 10, 42), (1, 0, 11, 7)):
         own = (node[t] == n) & (bins[f] == b)
         assert np.allclose(sums[:, t, n, f, b], [(left[t] * weight)[own].sum(), weight[own].sum()], atol=1e-3)
+
+
+def test_joining_blocks_draws_the_same_rows_and_leaves_no_empty_bins():
+    edges = np.array([[0.0] * 40 + [1.0] * 23])
+    x = np.random.default_rng(1).integers(0, 3, (60, 1)).astype(float)
+    stored = [SimpleNamespace(bins=boosting.binned(part, edges).tobytes(), left=np.zeros(20).tobytes(), weight=np.ones(20).tobytes(), validation=bytes(20))
+              for part in np.split(x, 3)]
+    load = boosting._loaded(np.zeros(1), edges)
+    (together,), apart = load(stored), [block for one in stored for block in load([one])]
+    assert together[0].tolist() == [x[:, 0].astype(int).tolist()] == boosting.binned(x, np.array([boosting.distinct_edges(edges[0])])).tolist()
+    assert together[4:] == tuple(seed for block in apart for seed in block[4:]) and len(together[4:]) == 3
