@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.functions.scalars import shift_months
+from salesframe.operators.joins import spread
 from salesframe.plans.labels import (
     DEFAULT_CUTOFF, ELIGIBLE_TRANSACTION, EXCLUDED_DEPARTMENT, HISTORY_FLOOR, active_cohort, order_product_totals, ts_lit,
 )
@@ -28,7 +29,7 @@ def customer_product_history(t: Tables, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     bought = order_product_totals(t, cutoff).withColumn("feature", F.explode(names))
     total = lambda value, kind: F.sum(F.coalesce(value, F.lit(0))).cast(kind)
     recent = lambda n: F.when(F.col("date_invoiced") >= shift_months(now, -n), F.col("total_charge"))
-    return (bought.groupBy("doctor_id", "feature").agg(
+    return (spread(bought, ["doctor_id", "feature"], t.order_lines).groupBy("doctor_id", "feature").agg(
         *[total(recent(n), "decimal(24,2)").alias(f"month{n}_net_sales") for n in HISTORY_MONTHS],
         total(F.col("total_charge"), "decimal(24,2)").alias("total_net_sales"),
         total(F.col("total_quantity"), "decimal(24,5)").alias("total_quantity"),
