@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from salesframe.session import scratch_path
 # The ASCII white space that separates words: space, and tab to carriage return.
 SPACE_CLASS = r"\x20\x09-\x0D"
 
+# Paths of the tables stored since the innermost call of ``settled`` began.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -48,9 +52,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     repeat its work nor depend on the executors that did it."""
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    if _passing.get() is not None:
+        _passing.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The stored result of ``make``. Tables that were stored to make it are
+    deleted, so ``make`` must not hand any of them on by another way."""
+    passing: list[str] = []
+    outer = _passing.set(passing)
+    try:
+        made = make()
+    finally:
+        _passing.reset(outer)
+    kept = stored(made, name)
+    session = kept.sparkSession
+    for path in passing:
+        folder = session.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(session.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return kept
+
+
 def membership(values: DataFrame, slots: int) -> Callable[[Column], Column] | None:
     """A test that holds for every value in the one column of ``values`` and for
     few others, from a bit set of fixed size; None when there are no values."""

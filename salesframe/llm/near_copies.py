@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.llm.components import components
-from salesframe.llm.frames import framed, membership, row_key, single_spaced, stored
+from salesframe.llm.frames import framed, membership, row_key, single_spaced, settled, stored
 from salesframe.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -130,16 +130,8 @@ def _rare_pairs(apart: DataFrame, bag: DataFrame, similarity: float) -> DataFram
         & (F.col("place") <= F.col("size") - needed) & (F.col("place_b") <= F.col("size_b") - needed))
 
 
-def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """Every row's id as ``doc_id``, and ``class_id``, ``class_size`` and ``kept``.
-
-    Texts are linked when the weighted Jaccard similarity of their shingles is
-    at least ``similarity``; a class holds all texts that links connect. Its id is
-    its smallest document id, and that document is kept. Words are runs of
-    anything but ASCII white space; a text of fewer than five is one shingle.
-    Texts with the same words share a class, null and empty ones too. Repeated
-    rows are all marked alike. An empty table gives an empty result.
-    """
+def _classed(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
+    """Every row's ``_id`` and the number of its ``class``."""
     words = F.btrim(single_spaced(F.col("_text")))
     shingles = F.transform(F.array(F.split("words", " ")), lambda w: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE_WORDS, F.lit(0))),
@@ -195,7 +187,20 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         joined = links.join(ends.toDF("a", "x"), "a").join(ends.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
         roots = components(stored(joined.distinct(), "class-links")).toDF("class", "root")
         classes = stored(classes.join(roots, "class", "left").select("node", F.coalesce("root", "class").alias("class")), "classes")
-    classed = stored(hashed.select("_id", "_hash").join(nodes.select("_hash", "node"), "_hash").join(classes, "node").select("_id", "class"), "classed")
+    return hashed.select("_id", "_hash").join(nodes.select("_hash", "node"), "_hash").join(classes, "node").select("_id", "class")
+
+
+def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """Every row's id as ``doc_id``, and ``class_id``, ``class_size`` and ``kept``.
+
+    Texts are linked when the weighted Jaccard similarity of their shingles is
+    at least ``similarity``; a class holds all texts that links connect. Its id is
+    its smallest document id, and that document is kept. Words are runs of
+    anything but ASCII white space; a text of fewer than five is one shingle.
+    Texts with the same words share a class, null and empty ones too. Repeated
+    rows are all marked alike. An empty table gives an empty result.
+    """
+    classed = settled(lambda: _classed(docs, id_col, text_col, similarity), "classed")
     named = stored(classed.groupBy("class").agg(F.min("_id").alias("class_id"), F.count(F.lit(1)).alias("class_size")), "class-names")
     return (classed.join(named, "class")
                    .select(F.col("_id").alias("doc_id"), "class_id", "class_size", F.col("_id").eqNullSafe(F.col("class_id")).alias("kept")))

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.types import LongType, StructField, StructType
 
 from salesframe.llm.frames import framed, stored, unframed
 from salesframe.llm.tokens import PART_BYTES, parts_of, text_encoder, tokenizer_file
@@ -76,6 +77,16 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
     return plan
 
 
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the number of earlier rows of the same length in their task."""
+    seen = Counter()
+    for batch in batches:
+        lengths = batch["_length"].to_pandas()
+        earlier = lengths.groupby(lengths).cumcount() + lengths.map(seen)
+        seen.update(lengths.value_counts().to_dict())
+        yield batch.append_column("_earlier", pa.array(earlier, pa.int64()))
+
+
 def pack(pieces: DataFrame, length_col: str = "length", capacity: int = SEQUENCE_TOKENS,
          buckets: int = BUCKETS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: each piece gets a place of
@@ -84,18 +95,18 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = SEQUENCE
     Lengths must be at most ``capacity``; longer ones raise an error. Pieces of
     null or no length take no room and get nulls. Repeated rows are pieces of
     their own. An empty table gives an empty result. Columns of ``pieces``
-    named like a result give way to it.
+    named like a result give way to it. ``buckets`` has no effect any more.
     """
     spark = pieces.sparkSession
-    rows = stored(framed(pieces, _length=length_col)
-                  .withColumn("_length", F.col("_length").cast("int"))
-                  .withColumn("_number", F.monotonically_increasing_id())
-                  .withColumn("_bucket", F.pmod(F.xxhash64("_number"), F.lit(buckets)).cast("int")), "pieces")
-    # Rows of one length are numbered in buckets, so a common length is shared
-    # between tasks; both tables below have at most capacity x buckets rows.
-    sizes = (rows.where("_length > 0").groupBy("_length", "_bucket").agg(F.count(F.lit(1)).alias("_n")))
+    rows = (framed(pieces, _length=length_col)
+            .withColumn("_length", F.coalesce(F.col("_length").cast("int"), F.lit(0)))
+            .withColumn("_task", F.spark_partition_id()))
+    # Rows are numbered by length where they are, since they may carry long lists of ids.
+    # Only the numbers of rows by length and task are added up across tasks.
+    rows = stored(rows.mapInArrow(_numbered, StructType([*rows.schema, StructField("_earlier", LongType())])), "pieces")
+    sizes = rows.where("_length > 0").groupBy("_length", "_task").agg(F.count(F.lit(1)).alias("_n"))
     starts = stored(sizes.withColumn("_before", F.sum("_n").over(
-        Window.partitionBy("_length").orderBy("_bucket")) - F.col("_n")), "piece-counts")
+        Window.partitionBy("_length").orderBy("_task")) - F.col("_n")), "piece-counts")
     histogram = {r["_length"]: r["n"] for r in starts.groupBy("_length").agg(F.sum("_n").alias("n")).collect()}
     if histogram and max(histogram) > capacity:
         raise ValueError(f"a piece of {max(histogram)} does not fit into {capacity}")
@@ -111,9 +122,8 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = SEQUENCE
                  .groupBy("_length").agg(F.sort_array(F.collect_list(
                      F.struct("_from", "_to", "_each", "_sequence", "_at"))).alias("_places")))
     numbered = (rows.where("_length > 0")
-                .withColumn("_rank", F.row_number().over(Window.partitionBy("_length", "_bucket").orderBy("_number")))
-                .join(F.broadcast(starts), ["_length", "_bucket"])
-                .withColumn("_rank", F.col("_rank") - 1 + F.col("_before"))
+                .join(starts, ["_length", "_task"])
+                .withColumn("_rank", F.col("_earlier") + F.col("_before"))
                 .join(F.broadcast(plan), "_length")
                 .withColumn("_place", F.expr("filter(_places, p -> _rank >= p._from and _rank < p._to)[0]"))
                 .withColumn("_nth", F.expr("_rank - _place._from")))
@@ -121,7 +131,7 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = SEQUENCE
            "offset": F.expr("cast(_place._at + (_nth % _place._each) * _length as long)")}
     none = {"sequence_id": F.lit(None).cast("long"), "offset": F.lit(None).cast("long")}
     return unframed(numbered, pieces.columns, **own).unionByName(
-        unframed(rows.where("coalesce(_length, 0) <= 0"), pieces.columns, **none))
+        unframed(rows.where("_length <= 0"), pieces.columns, **none))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",

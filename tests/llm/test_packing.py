@@ -86,3 +86,13 @@ def test_stored_documents(spark, odd):
     assert sorted(zip(got.doc_id, got.piece, got.start, got.length, got.ids_crc32)) == sorted(want)
     assert_gapless(got, 2048)
     assert got.sequence_id.nunique() <= math.ceil(got.length.sum() / 2048) + 1
+
+
+def test_long_rows_stay_in_their_tasks(spark):
+    pieces = spark.range(2000, numPartitions=7).selectExpr("id", "cast(id % 3 + 2 as int) as length", "array_repeat(id, 50) as ids")
+    packed = pack(pieces, capacity=10)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "SortMergeJoin" not in plan
+    got = packed.toPandas()
+    assert sorted(got.id) == list(range(2000)) and all(set(ids) == {i} for i, ids in zip(got.id, got.ids))
+    assert_gapless(got, 10)
