@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from salesframe.llm.frames import SPACE_CLASS, framed, membership, stored, unframed
+from salesframe.llm.frames import SPACE_CLASS, framed, membership, settled, stored, unframed
 from salesframe.operators.ranking import global_row_number
 from salesframe.sources.tables import read_table
 
@@ -85,9 +85,9 @@ def drop_repeated_runs(docs: DataFrame, text_col: str = "text", id_col: str = "d
     doc = F.struct(F.col("_id").alias("id"), F.col("_number").alias("number")).alias("doc")
     line = lambda text, i: F.struct(i.alias("place"), F.regexp_count(text, F.lit(f"[^{SPACE_CLASS}]+")).alias("words"), F.xxhash64(text).alias("hash"))
     with_words = F.filter(F.transform(F.split("_text", "\n"), line), lambda found: found["words"] > 0)
-    lines = stored(rows.select(doc, F.posexplode(with_words).alias("line", "l")).select("doc", "line", "l.*"), "lines")
-    removed = stored(_later_copies(lines, min_words).groupBy(F.col("doc.number").alias("_number"))
-                     .agg(F.collect_list("place").alias("_removed")), "removed-lines")
+    lines = lambda: stored(rows.select(doc, F.posexplode(with_words).alias("line", "l")).select("doc", "line", "l.*"), "lines")
+    removed = settled(lambda: _later_copies(lines(), min_words).groupBy(F.col("doc.number").alias("_number"))
+                      .agg(F.collect_list("place").alias("_removed")), "removed-lines")
     left = F.transform(F.array(F.split("_text", "\n")), lambda all_lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_removed")), lambda i: F.get(all_lines, i)), "\n"))[0]
     whole = lambda some: unframed(some, docs.columns, clean_text=F.col("_text"), n_removed=F.lit(0).cast("long"))
